@@ -22,7 +22,8 @@ def double_bucket(c, bits: int = 12) -> Column:
 
     Buckets never straddle a power of two, so equal values share a bucket and
     a smaller value never lands in a larger bucket. The exponent from log2 is
-    corrected where rounding puts it off by one.
+    corrected where rounding puts it off by one. Infinities are their own
+    buckets; NaN must be filtered out first.
     """
     c = F.col(c) if isinstance(c, str) else c
     a = F.abs(c)
@@ -36,7 +37,13 @@ def double_bucket(c, bits: int = 12) -> Column:
     e = F.greatest(e, F.lit(-1000))
     scale = F.pow(two, F.lit(bits) - e)
     trunc = F.floor(a * scale).cast("double") / scale
-    return F.when(c == 0, F.lit(0.0)).otherwise(F.signum(c) * trunc)
+    inf = F.lit(float("inf"))
+    return (
+        F.when(c == inf, inf)
+        .when(c == -inf, -inf)
+        .when(c == 0, F.lit(0.0))
+        .otherwise(F.signum(c) * trunc)
+    )
 
 
 def long_bucket(c, shift: int = 40) -> Column:
