@@ -25,25 +25,24 @@ def auc_by_group(
 ) -> DataFrame:
     """Per group: n_pos, n_neg, auc.
 
-    `label` is 0 or 1 (other rows must be filtered out first). auc is NULL
-    for a group with one class or any NaN or infinite score.
+    Rows whose label is not 0 or 1 are ignored but keep their group listed.
+    auc is NULL for a group with one class or any NaN or infinite score on a
+    labelled row.
     """
     y = F.col(label)
-    counts = scored.groupBy(*groups).agg(
-        F.count_if(y == 1).alias("n_pos"),
-        F.count_if(y == 0).alias("n_neg"),
-        F.count_if(~is_finite(score)).alias("_bad"),
+    per_score = scored.groupBy(*groups, score).agg(
+        F.count_if(y == 1).cast("long").alias("_pos"),
+        F.count_if(y == 0).cast("long").alias("_neg"),
     )
-    per_score = (
-        scored.filter(is_finite(score))
-        .groupBy(*groups, score)
-        .agg(
-            F.count_if(y == 1).cast("long").alias("_pos"),
-            F.count_if(y == 0).cast("long").alias("_neg"),
-        )
+    used = (F.col("_pos") + F.col("_neg")) > 0
+    counts = per_score.groupBy(*groups).agg(
+        F.sum("_pos").alias("n_pos"),
+        F.sum("_neg").alias("n_neg"),
+        F.count_if(used & ~is_finite(score)).alias("_bad"),
     )
-    per_score = running_totals(per_score, groups, [score], ["_neg"], double_bucket(score, bits))
-    u = per_score.groupBy(*groups).agg(
+    finite = per_score.filter(is_finite(score) & used)
+    ranked = running_totals(finite, groups, [score], ["_neg"], double_bucket(score, bits))
+    u = ranked.groupBy(*groups).agg(
         F.sum(F.col("_pos") * (F.lit(2) * F.col("_neg_before") + F.col("_neg"))).alias("_u2")
     )
     out = counts.join(u, on=groups, how="left") if groups else counts.crossJoin(u)
