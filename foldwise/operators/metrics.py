@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import is_finite
+from foldwise.operators.scalars import attach
 from foldwise.operators.ranking import average_rank, double_bucket, running_totals
 
 
@@ -45,7 +46,7 @@ def auc_by_group(
     u = ranked.groupBy(*groups).agg(
         F.sum(F.col("_pos") * (F.lit(2) * F.col("_neg_before") + F.col("_neg"))).alias("_u2")
     )
-    out = counts.join(u, on=groups, how="left") if groups else counts.crossJoin(u)
+    out = counts.join(u, on=groups, how="left") if groups else attach(counts, u)
     denom = F.lit(2.0) * F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & (F.col("_bad") == 0)
     return out.select(

@@ -15,6 +15,7 @@ from foldwise.functions.columns import is_finite
 from foldwise.operators.metrics import auc_by_group, pearson_checked
 from foldwise.operators.predictions import oof_scores, test_scores
 from foldwise.operators.ranking import average_rank
+from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import BEST_RUN, CAT_DEV_RUN, GBT_DEV_RUN, IMPUTED_RUN, LATENT_RUN, Tables
 
 METHODS = ["probability", "rank"]
@@ -168,9 +169,7 @@ def blend_fixed(
     a2 = auc_by_group(g, ["_g"], "y", "second").select(F.col("auc").alias("second_auc"))
     stats = oof.agg(F.count(F.lit(1)).alias("n"), pearson_checked("first", "second").alias("pearson"))
     return (
-        stats.crossJoin(blend)
-        .crossJoin(a1)
-        .crossJoin(a2)
+        attach(stats, blend, a1, a2)
         .select(
             F.lit(method).alias("method"),
             F.lit(float(first_weight)).alias("first_weight"),

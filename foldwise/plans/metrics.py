@@ -17,6 +17,7 @@ from foldwise.functions.features import presence_flags
 from foldwise.functions.columns import bits_string
 from foldwise.operators.metrics import auc_by_group, pearson_checked, with_average_ranks
 from foldwise.operators.predictions import oof_scores, test_scores
+from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import Tables
 
 SLICES = [
@@ -109,7 +110,7 @@ def oof_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_pop("prediction").alias("std"),
     )
     auc = auc_by_group(oof, ["run_id"], "y", "prediction").select("run_id", "auc")
-    out = _valid_runs(t).join(stats, "run_id", "left").join(auc, "run_id", "left").crossJoin(total)
+    out = attach(_valid_runs(t).join(stats, "run_id", "left").join(auc, "run_id", "left"), total)
     ok = F.coalesce(F.col("n"), F.lit(0)) > 0
     ok = ok & (F.col("_bad") == 0)
 
@@ -222,7 +223,7 @@ def _test_pattern_weights(t: Tables) -> DataFrame:
     test = t.phone_test.select(core_pattern().alias("pattern"))
     counts = test.groupBy("pattern").agg(F.count(F.lit(1)).alias("_rows"))
     total = test.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select("pattern", (F.col("_rows") / F.col("_total")).alias("weight"))
+    return attach(counts, total).select("pattern", (F.col("_rows") / F.col("_total")).alias("weight"))
 
 
 def _pattern_weighted(rows: DataFrame, weights: DataFrame, groups: list[str]) -> DataFrame:
@@ -324,7 +325,7 @@ def classification_gate(
     )
     total = t.labels().agg(F.count(F.lit(1)).alias("_total"))
     runs = t.model_runs.select("run_id", "profile")
-    out = folds.join(runs, "run_id", "left").join(auc, "run_id", "left").crossJoin(total)
+    out = attach(folds.join(runs, "run_id", "left").join(auc, "run_id", "left"), total)
     mode = (
         F.when(F.col("profile") == "smoke", F.lit("smoke"))
         .when(F.col("folds") == 1, F.lit("probe"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise import spec
 from foldwise.functions.columns import fill_categorical, finite_or_null, is_finite, is_missing
+from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import Tables
 
 N_BINS = 40
@@ -31,7 +32,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     counts = t.phone_train.groupBy(spec.LABEL).agg(F.count(F.lit(1)).alias("rows"))
     total = t.phone_train.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select(
+    return attach(counts, total).select(
         spec.LABEL, "rows", (F.col("rows") / F.col("_total")).alias("share")
     )
 
