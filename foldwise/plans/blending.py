@@ -16,6 +16,7 @@ from foldwise.operators.metrics import auc_by_group, pearson_checked
 from foldwise.operators.predictions import oof_scores, test_scores
 from foldwise.operators.ranking import average_rank
 from foldwise.operators.scalars import attach
+from foldwise.session import materialize
 from foldwise.plans.inputs import BEST_RUN, CAT_DEV_RUN, GBT_DEV_RUN, IMPUTED_RUN, LATENT_RUN, Tables
 
 METHODS = ["probability", "rank"]
@@ -162,7 +163,7 @@ def blend_fixed(
     if not 0.0 <= first_weight <= 1.0:
         raise ValueError("first_weight must lie in [0, 1]")
     t = Tables(spark, data_dir)
-    oof = _oof_pairs(t, first, second).cache()
+    oof = materialize(_oof_pairs(t, first, second))
     blend = search_table(oof, [first_weight], [method]).select("auc")
     g = oof.withColumn("_g", F.lit(0))
     a1 = auc_by_group(g, ["_g"], "y", "first").select(F.col("auc").alias("first_auc"))
@@ -199,10 +200,11 @@ def blended_rows(t: Tables, first: str, second: str, step: float = 0.05, method=
 
     Only the winning (method, weight) reaches the driver; the rows stay in Spark.
     """
+    pairs = materialize(_oof_pairs(t, first, second))
     if method is None:
-        best = search_table(_oof_pairs(t, first, second), weight_grid(step)).filter("best").collect()[0]
+        best = search_table(pairs, weight_grid(step)).filter("best").collect()[0]
         method, first_weight = best["method"], float(best["first_weight"])
-    oof = _oof_pairs(t, first, second).select(spec.ID, "first", "second", F.col("y").alias(spec.LABEL))
+    oof = pairs.select(spec.ID, "first", "second", F.col("y").alias(spec.LABEL))
     oof = oof.withColumn("split", F.lit("oof"))
     a = _scores(t, first, "test").withColumnRenamed("prediction", "first")
     b = _scores(t, second, "test").withColumnRenamed("prediction", "second")

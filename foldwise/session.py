@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "foldwise") -> SparkSession:
@@ -33,10 +33,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when the session names none (a local development session) is a new
     private folder created and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
     path = tempfile.mkdtemp(prefix="foldwise-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+
+    Used where an intermediate result feeds many branches of a job: the
+    branches then read the saved result instead of recomputing it, and a lost
+    executor costs a re-read, not a recomputation from the sources.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
