@@ -28,17 +28,22 @@ class MaskingError(ValueError):
     """Raised when masks cannot be built from the given rows."""
 
 
-def _train_pattern_counts(t: Tables, k: int) -> DataFrame:
+def _train_pattern_counts(t: Tables, k: int, kept: DataFrame | None = None) -> DataFrame:
     """(fold, pattern, c): core5 patterns of each fold's kept training rows."""
-    kept = kept_with_folds(t).select(ROW_FOLD, mk.core_pattern().alias("pattern"))
+    kept = _kept(t, kept).select(ROW_FOLD, mk.core_pattern().alias("pattern"))
     per = kept.groupBy(ROW_FOLD, "pattern").agg(F.count(F.lit(1)).alias("_c"))
     per = per.withColumn("fold", F.explode(train_folds(k)))
     return per.groupBy("fold", "pattern").agg(F.sum("_c").alias("c"))
 
 
-def shift_weights(t: Tables, k: int = N_FOLDS) -> DataFrame:
+def _kept(t: Tables, kept: DataFrame | None) -> DataFrame:
+    """Kept train rows with their fold in _row_fold: given, or the saved run's folds."""
+    return kept_with_folds(t) if kept is None else kept
+
+
+def shift_weights(t: Tables, k: int = N_FOLDS, kept: DataFrame | None = None) -> DataFrame:
     """(fold, pattern, p_test, p_train, importance, probability) for incomplete test patterns."""
-    train = _train_pattern_counts(t, k)
+    train = _train_pattern_counts(t, k, kept)
     n_train = train.groupBy("fold").agg(F.sum("c").alias("n_train"))
     test = t.phone_test.select(mk.core_pattern().alias("pattern"))
     test_counts = test.groupBy("pattern").agg(F.count(F.lit(1)).alias("c_test"))
@@ -66,10 +71,10 @@ def pattern_shift_weights(spark: SparkSession, data_dir: str, k: int = N_FOLDS)
     return shift_weights(Tables(spark, data_dir), k)
 
 
-def sources_table(t: Tables, k: int = N_FOLDS) -> DataFrame:
+def sources_table(t: Tables, k: int = N_FOLDS, kept: DataFrame | None = None) -> DataFrame:
     """(fold, pattern, complete_sources, compatible_sources) for every target pattern."""
-    targets = shift_weights(t, k).select("fold", "pattern")
-    train = _train_pattern_counts(t, k).select("fold", F.col("pattern").alias("_src"), "c")
+    targets = shift_weights(t, k, kept).select("fold", "pattern")
+    train = _train_pattern_counts(t, k, kept).select("fold", F.col("pattern").alias("_src"), "c")
     tb = mk.pattern_bits(F.col("pattern"))
     sb = mk.pattern_bits(F.col("_src"))
     # Both sides hold at most 32 patterns per fold.
@@ -103,15 +108,18 @@ def apply_pattern_mask(spark: SparkSession, data_dir: str, pattern: str = "10101
     return masked_feature_rows(complete, F.lit(pattern), [spec.ID, spec.LABEL])
 
 
-def copies_table(t: Tables, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+def copies_table(
+    t: Tables, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED, kept: DataFrame | None = None
+) -> DataFrame:
     """(fold, copy_id, source_id, pattern, addicted_label) for round(fraction * n) copies per fold."""
     spark = t.spark
-    kept = kept_with_folds(t).select(spec.ID, spec.LABEL, ROW_FOLD, mk.core_pattern().alias("_p"))
+    rows = _kept(t, kept)
+    kept_p = rows.select(spec.ID, spec.LABEL, ROW_FOLD, mk.core_pattern().alias("_p"))
     n_per_fold = {
         r["fold"]: r["n"]
-        for r in kept.withColumn("fold", F.explode(train_folds(k))).groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in kept_p.withColumn("fold", F.explode(train_folds(k))).groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    weights = shift_weights(t, k).join(sources_table(t, k), ["fold", "pattern"]).filter(F.col("complete_sources") > 0)
+    weights = shift_weights(t, k, rows).join(sources_table(t, k, rows), ["fold", "pattern"]).filter(F.col("complete_sources") > 0)
     tot = weights.groupBy("fold").agg(F.sum("probability").alias("_t"))
     weights = weights.join(tot, "fold").withColumn("probability", F.col("probability") / F.col("_t"))
     cum = mk.cumulative(weights.select("fold", "pattern", "probability"), ["fold"])
@@ -127,7 +135,7 @@ def copies_table(t: Tables, k: int = N_FOLDS, fraction: float = 0.2, seed: int =
         copies = copies.unionByName(p)
     key = F.concat_ws(":", F.col("fold").cast("string"), F.col("copy_id").cast("string"))
     copies = mk.pick_by_probability(copies, cum, ["fold"], mk.uniform(seed, "augment:pattern", key))
-    donors = kept.filter(F.col("_p") == mk.COMPLETE).withColumn("fold", F.explode(train_folds(k)))
+    donors = kept_p.filter(F.col("_p") == mk.COMPLETE).withColumn("fold", F.explode(train_folds(k)))
     donors = mk.index_rows(donors.select("fold", spec.ID, spec.LABEL), ["fold"], seed, "augment:donor")
     m = donors.groupBy("fold").agg(F.count(F.lit(1)).alias("_m"))
     copies = copies.join(F.broadcast(m), "fold").withColumn(
@@ -145,17 +153,19 @@ def augment_fold(spark: SparkSession, data_dir: str, k: int = N_FOLDS, fraction:
     return copies_table(Tables(spark, data_dir), k, fraction, seed)
 
 
-def weighted_training_set(t: Tables, k: int = N_FOLDS, sample_weight: bool = True, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+def weighted_training_set(
+    t: Tables, k: int = N_FOLDS, sample_weight: bool = True, fraction: float = 0.2, seed: int = SEED, kept: DataFrame | None = None
+) -> DataFrame:
     """Originals (weight 1) plus copies, copies weighted by normalised pattern importance."""
-    kept = kept_with_folds(t).withColumn("fold", F.explode(train_folds(k)))
-    originals = kept.select(
+    rows = _kept(t, kept)
+    originals = rows.withColumn("fold", F.explode(train_folds(k))).select(
         F.col("fold").cast("int").alias("fold"), spec.ID, F.lit(None).cast("long").alias("copy_id"),
         F.lit(None).cast("string").alias("pattern"), F.col(spec.LABEL).cast("int").alias(spec.LABEL),
         F.lit(1.0).alias("weight"),
     )
-    copies = copies_table(t, k, fraction, seed)
+    copies = copies_table(t, k, fraction, seed, rows)
     if sample_weight:
-        imp = shift_weights(t, k).select("fold", "pattern", "importance")
+        imp = shift_weights(t, k, rows).select("fold", "pattern", "importance")
         copies = copies.join(imp, ["fold", "pattern"], "left")
         n = originals.groupBy("fold").agg(F.count(F.lit(1)).alias("_n"))
         stats = copies.groupBy("fold").agg(F.avg("importance").alias("_mean"), F.count(F.lit(1)).alias("_nc"))
@@ -174,11 +184,13 @@ def augmented_training_set(spark: SparkSession, data_dir: str, k: int = N_FOLDS,
     return weighted_training_set(Tables(spark, data_dir), k, sample_weight)
 
 
-def masked_training_features(t: Tables, k: int = N_FOLDS, groups=None, exclude=None, sample_weight: bool = False) -> DataFrame:
+def masked_training_features(
+    t: Tables, k: int = N_FOLDS, groups=None, exclude=None, sample_weight: bool = False, kept: DataFrame | None = None, fraction: float = 0.2, seed: int = SEED
+) -> DataFrame:
     """The weighted training set with every feature rebuilt (copies from their masked source rows)."""
     groups = groups or spec.BEST_RECIPE_GROUPS
     exclude = spec.BEST_RECIPE_EXCLUDE if exclude is None else exclude
-    rows = weighted_training_set(t, k, sample_weight)
+    rows = weighted_training_set(t, k, sample_weight, fraction, seed, kept)
     raw = t.kept_train().select(spec.ID, *spec.RAW_COLUMNS)
     joined = rows.join(raw, spec.ID, "inner")
     pattern = F.coalesce(F.col("pattern"), F.lit(mk.COMPLETE))
@@ -224,10 +236,12 @@ def cell_masks(spark: SparkSession, data_dir: str, k: int = N_FOLDS, seed: int =
     )
 
 
-def mask_bank(t: Tables, k: int = N_FOLDS, seed: int = SEED, repeats: int = 3, min_cells: int = 50) -> DataFrame:
+def mask_bank(
+    t: Tables, k: int = N_FOLDS, seed: int = SEED, repeats: int = 3, min_cells: int = 50, kept: DataFrame | None = None
+) -> DataFrame:
     """(fold, repeat, id, hidden array) for each fold's validation rows, topped up in repeat 0."""
     dist = mk.cumulative(test_pattern_distribution(t).select("pattern", "probability"), [])
-    rows = kept_with_folds(t).select(F.col(ROW_FOLD).alias("fold"), spec.ID, *spec.CORE5)
+    rows = _kept(t, kept).select(F.col(ROW_FOLD).alias("fold"), spec.ID, *spec.CORE5)
     rows = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     key = F.concat_ws(":", F.col("fold").cast("string"), F.col("repeat").cast("string"), F.col(spec.ID).cast("string"))
     bank = mk.draw_hidden(rows, dist, seed, "bank", key).select("fold", "repeat", spec.ID, "_obs", "hidden")
