@@ -52,6 +52,16 @@ def long_bucket(c, shift: int = 40) -> Column:
     return F.shiftright(c, shift)
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on `keys` where NULL matches NULL (group keys may be NULL)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
 def _window(groups):
     return Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
 
@@ -78,7 +88,7 @@ def running_totals(
         BUCKET,
         *[F.coalesce(F.sum(f"_tot_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in values],
     )
-    joined = b.join(offsets, on=[*groups, BUCKET], how="inner")
+    joined = _null_safe_join(b, offsets, [*groups, BUCKET])
     wr = Window.partitionBy(*groups, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *[c for c in b.columns],
@@ -106,7 +116,7 @@ def average_rank(
         value,
         (F.col("_n_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias(out),
     )
-    return df.join(counts, on=[*groups, value], how="inner")
+    return _null_safe_join(df, counts, [*groups, value])
 
 
 def row_rank(df: DataFrame, groups: list[str], order: list[str], bucket: Column, out: str = "rank") -> DataFrame:
