@@ -27,7 +27,7 @@ from foldwise.functions.columns import fill_categorical, finite_or_null
 
 SENTINEL = -1.0e9
 
-DEFAULT_TREE_PARAMS = {"maxIter": 60, "maxDepth": 5, "stepSize": 0.1, "maxBins": 64, "minInstancesPerNode": 5}
+DEFAULT_TREE_PARAMS = {"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "maxBins": 64, "minInstancesPerNode": 5}
 
 
 def tree_inputs(df: DataFrame, numeric: list[str], categorical: list[str], keep: list[str]) -> DataFrame:
