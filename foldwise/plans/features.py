@@ -92,3 +92,26 @@ def select_features(
     cols = spec.feature_columns(groups, exclude)
     full = feature_rows(spark, data_dir)
     return full.select("split", spec.ID, spec.LABEL, *cols)
+
+
+# Reference SQL (DuckDB dialect) for the core5 presence pattern of every row.
+PRESENCE_PATTERN_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, daily_screen_time_hours AS a, weekend_screen_time AS b, social_media_hours AS c,
+         work_study_hours AS d, gaming_hours AS e FROM phone_train
+  UNION ALL
+  SELECT 'test', id, daily_screen_time_hours, weekend_screen_time, social_media_hours, work_study_hours, gaming_hours
+  FROM phone_test
+),
+flags AS (
+  SELECT split, id,
+         CASE WHEN a IS NULL OR isnan(a) THEN 0 ELSE 1 END AS fa, CASE WHEN b IS NULL OR isnan(b) THEN 0 ELSE 1 END AS fb,
+         CASE WHEN c IS NULL OR isnan(c) THEN 0 ELSE 1 END AS fc, CASE WHEN d IS NULL OR isnan(d) THEN 0 ELSE 1 END AS fd,
+         CASE WHEN e IS NULL OR isnan(e) THEN 0 ELSE 1 END AS fe
+  FROM rows
+)
+SELECT split, id, concat(fa, fb, fc, fd, fe) AS pattern,
+       CAST(16 * fa + 8 * fb + 4 * fc + 2 * fd + fe AS INTEGER) AS pattern_bits,
+       CAST(fa + fb + fc + fd + fe AS INTEGER) AS observed
+FROM flags
+"""

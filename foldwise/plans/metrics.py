@@ -384,3 +384,91 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "oof_auc", "core_complete_auc", "core_incomplete_auc", "pattern_weighted_auc",
         "seed_auc_mean", "seed_auc_std", "fold_auc_mean", "fold_auc_std",
     )
+
+
+# Reference SQL (DuckDB dialect) for the exact per-fold AUC: latest row per
+# prediction key, the label rule, then the Mann-Whitney statistic from
+# average ranks of labelled rows.
+ROC_AUC_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+labels AS (
+  SELECT id, any_value(addicted_label) AS y FROM rows GROUP BY id
+  HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1)
+),
+v AS (
+  SELECT l.run_id, l.seed, l.fold, l.prediction AS s, lab.y
+  FROM latest l LEFT JOIN labels lab USING (id) WHERE l.split = 'valid'
+),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id, seed, fold ORDER BY s)
+             + rank() OVER (PARTITION BY run_id, seed, fold ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, seed, fold, s) - 1) / 2.0 AS r
+  FROM v WHERE y IS NOT NULL
+),
+stats AS (
+  SELECT run_id, seed, fold,
+         sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS p,
+         sum(CASE WHEN y = 0 THEN 1 ELSE 0 END) AS n,
+         sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad
+  FROM ranked GROUP BY run_id, seed, fold
+),
+groups AS (SELECT DISTINCT run_id, seed, fold FROM v)
+SELECT g.run_id, g.seed, g.fold,
+       CAST(coalesce(p, 0) AS BIGINT) AS n_pos, CAST(coalesce(n, 0) AS BIGINT) AS n_neg,
+       CASE WHEN p > 0 AND n > 0 AND bad = 0
+            THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc
+FROM groups g LEFT JOIN stats USING (run_id, seed, fold)
+"""
+
+# Reference SQL for the fixed-score AUC by number of observed core fields.
+FIXED_SCORE_SLICE_AUC_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM phone_train),
+kept AS (
+  SELECT * FROM rows WHERE id IN (
+    SELECT id FROM rows GROUP BY id HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1))
+),
+v AS (
+  SELECT addicted_label AS y,
+         coalesce(CASE WHEN isnan(daily_screen_time_hours) THEN NULL ELSE daily_screen_time_hours END, 7.0)
+         + 2.0 * coalesce(CASE WHEN isnan(social_media_hours) THEN NULL ELSE social_media_hours END, 2.0) AS s,
+         (CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN 0 ELSE 1 END
+          + CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN 0 ELSE 1 END
+          + CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN 0 ELSE 1 END
+          + CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN 0 ELSE 1 END
+          + CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN 0 ELSE 1 END) AS observed
+  FROM kept
+),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY observed ORDER BY s) + rank() OVER (PARTITION BY observed ORDER BY s)
+             + count(*) OVER (PARTITION BY observed, s) - 1) / 2.0 AS r FROM v
+),
+stats AS (
+  SELECT observed, sum(y) AS p, sum(1 - y) AS n, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad
+  FROM ranked GROUP BY observed
+)
+SELECT CAST(o.observed AS INTEGER) AS observed, CAST(coalesce(p + n, 0) AS BIGINT) AS n,
+       CASE WHEN p > 0 AND n > 0 AND bad = 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc
+FROM (SELECT range AS observed FROM range(0, 6)) o LEFT JOIN stats USING (observed)
+ORDER BY observed
+"""
+
+# Reference SQL for per-run OOF and test scores averaged over folds and seeds.
+AVERAGE_PREDICTIONS_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+)
+SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id,
+       avg(prediction) AS prediction, CAST(count(*) AS BIGINT) AS n_models
+FROM latest GROUP BY run_id, split, id
+"""

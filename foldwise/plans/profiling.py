@@ -165,3 +165,11 @@ def data_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for rows and share per stored label value.
+CLASS_BALANCE_SQL = """
+SELECT addicted_label, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM phone_train) AS share
+FROM phone_train GROUP BY addicted_label
+"""
