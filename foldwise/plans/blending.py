@@ -223,9 +223,24 @@ def blended_rows(t: Tables, first: str, second: str, step: float = 0.05, method=
 
 
 def blend_runs(
-    spark: SparkSession, data_dir: str, first: str = BEST_RUN, second: str = IMPUTED_RUN, step: float = 0.05
+    spark: SparkSession, data_dir: str, first: str = BEST_RUN, second: str = IMPUTED_RUN, step: float = 0.05,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Best two-run blend chosen on OOF, applied to OOF and test scores."""
+    """Best two-run blend chosen on OOF, applied to OOF and test scores.
+
+    With `out_dir`, the blended run is saved there: its OOF and test
+    predictions and its slice and pattern-weighted AUC.
+    """
     t = Tables(spark, data_dir)
     require_completed(t, [first, second])
-    return blended_rows(t, first, second, step)
+    rows = blended_rows(t, first, second, step)
+    if out_dir is None:
+        return rows
+    from foldwise.plans.metrics import blend_slice_metrics
+
+    materialized = materialize(rows)
+    materialized.write.mode("errorifexists").parquet(f"{out_dir}/predictions")
+    slices, weighted = blend_slice_metrics(t, materialized)
+    slices.write.mode("errorifexists").parquet(f"{out_dir}/slice_auc")
+    weighted.write.mode("errorifexists").parquet(f"{out_dir}/pattern_weighted_auc")
+    return materialized

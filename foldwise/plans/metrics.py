@@ -246,6 +246,22 @@ def pattern_weighted_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def blend_slice_metrics(t: Tables, blended: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """slice_auc and pattern_weighted_auc rows of a blended run's OOF predictions."""
+    presence = t.kept_train().select("id", observed_count().alias("observed"), core_pattern().alias("pattern"))
+    oof = blended.filter(F.col("split") == "oof").select(
+        F.lit("blend").alias("run_id"), "id", F.col(spec.LABEL).alias("y"), "prediction"
+    ).join(presence, "id")
+    rows = oof.withColumn("slice", F.explode(_slice_tags()))
+    per = auc_by_group(rows, ["run_id", "slice"], "y", "prediction")
+    grid = oof.select("run_id").distinct().withColumn("slice", F.explode(F.array(*[F.lit(s) for s in SLICES])))
+    slices = grid.join(per, ["run_id", "slice"], "left").select(
+        "slice", F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("long").alias("n"), "auc"
+    )
+    weighted = _pattern_weighted(oof, _test_pattern_weights(t), ["run_id"]).drop("run_id")
+    return slices, weighted
+
+
 def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of OOF scores for every pair of completed runs.
 

@@ -13,6 +13,7 @@ from foldwise import spec
 from foldwise.functions.columns import fill_categorical, finite_or_null, is_finite, is_missing
 from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import Tables
+from foldwise.sources.fingerprints import table_fingerprint
 
 N_BINS = 40
 
@@ -125,9 +126,22 @@ def feature_histogram(spark: SparkSession, data_dir: str, bins: int = N_BINS) ->
     )
 
 
-def data_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All numbers of the data validation report as (metric, split, column_name, level, value)."""
+def data_validation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All numbers of the data validation report as (metric, split, column_name, level, value).
+
+    With `out_dir`, the report table and the fingerprints of the input tables
+    it was computed from are written there.
+    """
     t = Tables(spark, data_dir)
+    if out_dir is not None:
+        report = data_validation_report(spark, data_dir)
+        report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+        fps = None
+        for name in ["phone_train", "phone_test"]:
+            part = table_fingerprint(getattr(t, name)).select(F.lit(name).alias("table_name"), "*")
+            fps = part if fps is None else fps.unionByName(part)
+        fps.write.mode("errorifexists").parquet(f"{out_dir}/input_fingerprints")
+        return spark.read.parquet(f"{out_dir}/report")
     rows = _splits(t)
     null_s = F.lit(None).cast("string")
 
@@ -154,8 +168,8 @@ def data_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = _levels(rows)
     parts = [
         shape(n_rows, "rows", F.col("split"), null_s, null_s, F.col("v")),
-        shape(labels, "label_count", F.lit("train"), F.lit(spec.LABEL), F.col(spec.LABEL).cast("string"), F.col("v")),
-        shape(pos, "positive_rate", F.lit("train"), F.lit(spec.LABEL), null_s, F.col("v")),
+        shape(labels, "label_count", F.lit("train"), null_s, F.col(spec.LABEL).cast("string"), F.col("v")),
+        shape(pos, "positive_rate", F.lit("train"), null_s, null_s, F.col("v")),
         shape(missing, "missing", F.col("split"), F.col("column_name"), null_s, F.col("missing")),
         shape(means, "mean", F.col("split"), F.col("column_name"), null_s, F.col("mean")),
         shape(gaps, "mean_gap", F.lit("both"), F.col("column_name"), null_s, F.col("v")),
