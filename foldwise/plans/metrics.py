@@ -16,6 +16,8 @@ from foldwise.functions.columns import is_finite, nan_to_null, num_observed
 from foldwise.functions.features import presence_flags
 from foldwise.functions.columns import bits_string
 from foldwise.operators.metrics import auc_by_group, pearson_checked, with_average_ranks
+from foldwise.operators.ranking import average_rank
+from foldwise.session import materialize
 from foldwise.operators.predictions import oof_scores, test_scores
 from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import Tables
@@ -140,11 +142,16 @@ def average_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_and_seed_auc(t: Tables):
-    rows = _valid_labelled(t)
-    fold = auc_by_group(rows, ["run_id", "seed", "fold"], "y", "prediction").select(
-        "run_id", "seed", "fold", "auc"
-    )
-    seed = auc_by_group(rows, ["run_id", "seed"], "y", "prediction").select("run_id", "seed", "auc")
+    """AUC per (run, seed, fold) and per (run, seed) from one grouped pass.
+
+    Each validation row is tagged with its fold and with -1 (the whole
+    seed), so both levels come out of a single AUC aggregation.
+    """
+    rows = _valid_labelled(t).withColumn("_level", F.explode(F.array(F.col("fold"), F.lit(-1))))
+    both = auc_by_group(rows, ["run_id", "seed", "_level"], "y", "prediction")
+    both = materialize(both)
+    fold = both.filter(F.col("_level") >= 0).select("run_id", "seed", F.col("_level").alias("fold"), "auc")
+    seed = both.filter(F.col("_level") < 0).select("run_id", "seed", "auc")
     return fold, seed
 
 
@@ -152,7 +159,6 @@ def cv_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of AUC across folds and seeds for every run."""
     t = Tables(spark, data_dir)
     fold, seed = _fold_and_seed_auc(t)
-    fold = fold.cache()
     seed_stats = fold.groupBy("run_id", "seed").agg(
         F.avg("auc").alias("mean_auc"),
         F.stddev_samp("auc").alias("std_auc"),
@@ -274,18 +280,33 @@ def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     oof = oof_scores(t.fold_predictions).join(completed, "run_id", "left_semi").select(
         "run_id", "id", "prediction"
     )
-    a = oof.select(F.col("run_id").alias("run_a"), "id", F.col("prediction").alias("x"))
-    b = oof.select(F.col("run_id").alias("run_b"), "id", F.col("prediction").alias("y"))
-    pairs = a.join(b, "id").filter(F.col("run_a") < F.col("run_b"))
-    pairs = pairs.cache()
+    finite_oof = oof.filter(~F.isnan("prediction"))
+    ranked = materialize(average_rank(finite_oof, ["run_id"], "prediction", "r"))
+    sizes = finite_oof.groupBy("run_id").agg(F.count(F.lit(1)).alias("_size"))
+    a = oof.join(ranked.select("run_id", "id", "r"), ["run_id", "id"], "left").select(
+        F.col("run_id").alias("run_a"), "id", F.col("prediction").alias("x"), F.col("r").alias("rx")
+    )
+    b = a.select(F.col("run_a").alias("run_b"), "id", F.col("x").alias("y"), F.col("rx").alias("ry"))
+    pairs = materialize(a.join(b, "id").filter(F.col("run_a") < F.col("run_b")))
     base = pairs.groupBy("run_a", "run_b").agg(
         F.count(F.lit(1)).alias("n"),
         pearson_checked("x", "y").alias("pearson"),
         F.count_if(F.isnan("x") | F.isnan("y")).alias("_nan"),
+        pearson_checked("rx", "ry").alias("_sp_full"),
+    )
+    sa = sizes.select(F.col("run_id").alias("run_a"), F.col("_size").alias("_na"))
+    sb = sizes.select(F.col("run_id").alias("run_b"), F.col("_size").alias("_nb"))
+    base = base.join(sa, "run_a", "left").join(sb, "run_b", "left")
+    # Ranks over each run's own ids equal ranks over the common ids when both
+    # runs scored exactly the common ids; only other pairs are ranked again.
+    full = (F.col("n") == F.col("_na")) & (F.col("n") == F.col("_nb"))
+    partial = base.filter(~full).select("run_a", "run_b")
+    finite = pairs.join(partial, ["run_a", "run_b"], "left_semi").filter(~F.isnan("x") & ~F.isnan("y"))
+    reranked = with_average_ranks(finite.select("run_a", "run_b", "id", "x", "y"), ["run_a", "run_b"], ["x", "y"])
+    spear = reranked.groupBy("run_a", "run_b").agg(pearson_checked("x_rank", "y_rank").alias("_sp_part"))
+    base = base.join(spear, ["run_a", "run_b"], "left").withColumn(
+        "_sp", F.when(full, F.col("_sp_full")).otherwise(F.col("_sp_part"))
     )
-    finite = pairs.filter(~F.isnan("x") & ~F.isnan("y"))
-    ranked = with_average_ranks(finite, ["run_a", "run_b"], ["x", "y"])
-    spear = ranked.groupBy("run_a", "run_b").agg(pearson_checked("x_rank", "y_rank").alias("_sp"))
     run_pairs = (
         _valid_runs(t).join(completed, "run_id", "left_semi")
     )
@@ -293,7 +314,7 @@ def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rb = run_pairs.select(F.col("run_id").alias("run_b"))
     # All pairs of completed runs: a join of two tables of at most a few dozen run ids.
     grid = ra.join(rb, F.col("run_a") < F.col("run_b"))
-    out = grid.join(base, ["run_a", "run_b"], "left").join(spear, ["run_a", "run_b"], "left")
+    out = grid.join(base, ["run_a", "run_b"], "left")
     return out.select(
         "run_a",
         "run_b",
@@ -365,18 +386,25 @@ def classification_gate(
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Experiment ledger recomputed from saved predictions, one row per run."""
     t = Tables(spark, data_dir)
-    rows = _oof_with_presence(t).cache()
-    overall = auc_by_group(rows, ["run_id"], "y", "prediction").select(
+    rows = _oof_with_presence(t)
+    tags = F.array(
+        F.lit("overall"),
+        F.when(F.col("observed") == 5, F.lit("core_complete")).otherwise(F.lit("core_incomplete")),
+        F.concat(F.lit("pattern:"), F.col("pattern")),
+    )
+    per = materialize(auc_by_group(rows.withColumn("_tag", F.explode(tags)), ["run_id", "_tag"], "y", "prediction"))
+    overall = per.filter(F.col("_tag") == "overall").select(
         "run_id", (F.col("n_pos") + F.col("n_neg")).alias("n_oof"), F.col("auc").alias("oof_auc")
     )
-    by_core = auc_by_group(
-        rows.withColumn("_complete", F.col("observed") == 5), ["run_id", "_complete"], "y", "prediction"
+    core = per.groupBy("run_id").agg(
+        F.max(F.when(F.col("_tag") == "core_complete", F.col("auc"))).alias("core_complete_auc"),
+        F.max(F.when(F.col("_tag") == "core_incomplete", F.col("auc"))).alias("core_incomplete_auc"),
     )
-    core = by_core.groupBy("run_id").agg(
-        F.max(F.when(F.col("_complete"), F.col("auc"))).alias("core_complete_auc"),
-        F.max(F.when(~F.col("_complete"), F.col("auc"))).alias("core_incomplete_auc"),
+    by_pattern = per.filter(F.col("_tag").startswith("pattern:")).select(
+        "run_id", F.substring(F.col("_tag"), 9, 5).alias("pattern"), "auc"
     )
-    pw = _pattern_weighted(rows, _test_pattern_weights(t), ["run_id"]).select("run_id", "pattern_weighted_auc")
+    used = by_pattern.join(_test_pattern_weights(t), "pattern").filter(F.col("auc").isNotNull() & (F.col("weight") > 0))
+    pw = used.groupBy("run_id").agg((F.sum(F.col("weight") * F.col("auc")) / F.sum("weight")).alias("pattern_weighted_auc"))
     fold, seed = _fold_and_seed_auc(t)
     seed_stats = seed.groupBy("run_id").agg(
         F.avg("auc").alias("seed_auc_mean"), F.stddev_pop("auc").alias("seed_auc_std")
