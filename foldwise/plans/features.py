@@ -94,7 +94,7 @@ def select_features(
     return full.select("split", spec.ID, spec.LABEL, *cols)
 
 
-# Reference SQL (DuckDB dialect) for the core5 presence pattern of every row.
+# The same result in SQL (DuckDB dialect), used by the tests: the core5 presence pattern of every row.
 PRESENCE_PATTERN_SQL = """
 WITH rows AS (
   SELECT 'train' AS split, id, daily_screen_time_hours AS a, weekend_screen_time AS b, social_media_hours AS c,

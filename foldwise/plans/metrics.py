@@ -430,7 +430,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the exact per-fold AUC: latest row per
+# The same result in SQL (DuckDB dialect), used by the tests: the exact per-fold AUC: latest row per
 # prediction key, the label rule, then the Mann-Whitney statistic from
 # average ranks of labelled rows.
 ROC_AUC_SQL = """
@@ -471,7 +471,7 @@ SELECT g.run_id, g.seed, g.fold,
 FROM groups g LEFT JOIN stats USING (run_id, seed, fold)
 """
 
-# Reference SQL for the fixed-score AUC by number of observed core fields.
+# The same result in SQL (DuckDB dialect), used by the tests: the fixed-score AUC by number of observed core fields.
 FIXED_SCORE_SLICE_AUC_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM phone_train),
 kept AS (
@@ -504,7 +504,7 @@ FROM (SELECT range AS observed FROM range(0, 6)) o LEFT JOIN stats USING (observ
 ORDER BY observed
 """
 
-# Reference SQL for per-run OOF and test scores averaged over folds and seeds.
+# The same result in SQL (DuckDB dialect), used by the tests: per-run OOF and test scores averaged over folds and seeds.
 AVERAGE_PREDICTIONS_SQL = """
 WITH latest AS (
   SELECT run_id, seed, fold, split, id, prediction FROM (

@@ -181,7 +181,7 @@ def data_validation_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return out
 
 
-# Reference SQL (DuckDB dialect) for rows and share per stored label value.
+# The same result in SQL (DuckDB dialect), used by the tests: rows and share per stored label value.
 CLASS_BALANCE_SQL = """
 SELECT addicted_label, CAST(count(*) AS BIGINT) AS rows,
        count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM phone_train) AS share

@@ -1,4 +1,4 @@
-"""Column contract of the phone-use survey tables.
+"""Column contract of the phone-use questionnaire tables.
 
 The raw table has an id, twelve features with gaps and a binary label. Column
 order matters: feature tables, missing patterns and rank tie-breaks all follow

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL checked against direct pandas computations on the same tables."""
+"""Jobs checked against direct pandas computations on the same tables."""
 
 import os
 
