@@ -23,7 +23,7 @@ class SplitError(ValueError):
 
 
 def round_half_even(x: float) -> int:
-    return int(Decimal(repr(x)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+    return int(Decimal(repr(float(x))).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
 
 
 def class_counts(labels: DataFrame, groups: list[str] | None = None, label: str = spec.LABEL) -> dict:

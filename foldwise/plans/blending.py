@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from foldwise import spec
 from foldwise.functions.columns import is_finite
 from foldwise.operators.metrics import auc_by_group, pearson_checked
-from foldwise.operators.predictions import oof_scores, test_scores
 from foldwise.operators.ranking import average_rank
 from foldwise.operators.scalars import attach
 from foldwise.session import materialize
@@ -27,8 +26,7 @@ class AlignmentError(ValueError):
 
 
 def _scores(t: Tables, run_id: str, split: str) -> DataFrame:
-    fp = t.fold_predictions
-    s = oof_scores(fp, run_id) if split == "oof" else test_scores(fp, run_id)
+    s = t.scores("valid" if split == "oof" else "test", run_id)
     return s.select(spec.ID, "prediction")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import spec
-from foldwise.operators.labels import kept_labels, kept_rows
+from foldwise.operators.labels import kept_rows
 from foldwise.operators.predictions import latest_predictions, run_fold_table
+from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 # Runs used as defaults by the jobs that read one or two runs.
@@ -32,15 +33,33 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
 
-    # Derived inputs used by many jobs.
-    def labels(self) -> DataFrame:
-        return kept_labels(self.phone_train)
-
+    # Derived inputs used by many branches of a job are computed once into
+    # the checkpoint folder and reused.
     def kept_train(self) -> DataFrame:
-        return kept_rows(self.phone_train)
+        if "_kept" not in self.__dict__:
+            self.__dict__["_kept"] = materialize(kept_rows(self.phone_train))
+        return self.__dict__["_kept"]
+
+    def labels(self) -> DataFrame:
+        return self.kept_train().select(spec.ID, F.col(spec.LABEL).cast("int").alias(spec.LABEL))
 
     def predictions(self) -> DataFrame:
-        return latest_predictions(self.fold_predictions)
+        if "_pred" not in self.__dict__:
+            self.__dict__["_pred"] = materialize(latest_predictions(self.fold_predictions))
+        return self.__dict__["_pred"]
+
+    def scores(self, split: str, runs=None) -> DataFrame:
+        """(run_id, id, prediction, n_models): mean over a run's rows of one split ('valid' or 'test')."""
+        if runs is None:
+            rows = self.predictions().filter(F.col("split") == split)
+        else:
+            # A few runs: filter the scan first so only their rows are read and de-duplicated.
+            wanted = [runs] if isinstance(runs, str) else list(runs)
+            raw = self.fold_predictions.filter(F.col("run_id").isin(wanted) & (F.col("split") == split))
+            rows = latest_predictions(raw)
+        return rows.groupBy("run_id", "id").agg(
+            F.avg("prediction").alias("prediction"), F.count(F.lit(1)).alias("n_models")
+        )
 
     def folds(self, run_id: str = BEST_RUN, seed: int = FOLD_SEED) -> DataFrame:
         return run_fold_table(self.fold_predictions, run_id, seed)

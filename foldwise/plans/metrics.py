@@ -18,7 +18,6 @@ from foldwise.functions.columns import bits_string
 from foldwise.operators.metrics import auc_by_group, pearson_checked, with_average_ranks
 from foldwise.operators.ranking import average_rank
 from foldwise.session import materialize
-from foldwise.operators.predictions import oof_scores, test_scores
 from foldwise.operators.scalars import attach
 from foldwise.plans.inputs import Tables
 
@@ -88,7 +87,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _oof_labelled(t: Tables) -> DataFrame:
     """Kept ids with an OOF score: run_id, id, y, prediction."""
-    oof = oof_scores(t.fold_predictions)
+    oof = t.scores("valid")
     return oof.join(t.labels(), "id", "inner").select(
         "run_id", "id", F.col(spec.LABEL).alias("y"), "prediction"
     )
@@ -135,8 +134,8 @@ def oof_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One OOF score per train id and one test score per test id for every run."""
     t = Tables(spark, data_dir)
-    oof = oof_scores(t.fold_predictions).withColumn("split", F.lit("oof"))
-    test = test_scores(t.fold_predictions).withColumn("split", F.lit("test"))
+    oof = t.scores("valid").withColumn("split", F.lit("oof"))
+    test = t.scores("test").withColumn("split", F.lit("test"))
     cols = ["run_id", "split", "id", "prediction", "n_models"]
     return oof.select(*cols).unionByName(test.select(*cols))
 
@@ -277,7 +276,7 @@ def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     completed = t.model_runs.filter(F.col("status") == "completed").select("run_id")
-    oof = oof_scores(t.fold_predictions).join(completed, "run_id", "left_semi").select(
+    oof = t.scores("valid").join(completed, "run_id", "left_semi").select(
         "run_id", "id", "prediction"
     )
     finite_oof = oof.filter(~F.isnan("prediction"))
