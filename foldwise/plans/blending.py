@@ -242,3 +242,49 @@ def blend_runs(
     slices.write.mode("errorifexists").parquet(f"{out_dir}/slice_auc")
     weighted.write.mode("errorifexists").parquet(f"{out_dir}/pattern_weighted_auc")
     return materialized
+
+
+# The same result in SQL (DuckDB dialect), used by the tests: the 0.6 / 0.4 probability blend.
+PROBABILITY_BLEND_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+s AS (
+  SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id, avg(prediction) AS p
+  FROM latest GROUP BY ALL
+),
+a AS (SELECT split, id, p FROM s WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1'),
+b AS (SELECT split, id, p FROM s WHERE run_id = '20260816T034455Z-gbt-dev-imputed-5e2f7d0')
+SELECT a.split, a.id, 0.6 * a.p + (1 - 0.6) * b.p AS prediction FROM a JOIN b USING (split, id)
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: the 0.4 / 0.6 rank blend within each split.
+RANK_BLEND_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+s AS (
+  SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id, avg(prediction) AS p
+  FROM latest GROUP BY ALL
+),
+pairs AS (
+  SELECT a.split, a.id, a.p AS x, b.p AS y
+  FROM (SELECT * FROM s WHERE run_id = '20260807T071924Z-cat-dev-77d2b19') a
+  JOIN (SELECT * FROM s WHERE run_id = '20260809T021753Z-gbt-dev-77d2b19') b USING (split, id)
+),
+ranked AS (
+  SELECT split, id,
+    (rank() OVER (PARTITION BY split ORDER BY x) + rank() OVER (PARTITION BY split ORDER BY x)
+     + count(*) OVER (PARTITION BY split, x) - 1) / 2.0 / count(*) OVER (PARTITION BY split) AS first_rank,
+    (rank() OVER (PARTITION BY split ORDER BY y) + rank() OVER (PARTITION BY split ORDER BY y)
+     + count(*) OVER (PARTITION BY split, y) - 1) / 2.0 / count(*) OVER (PARTITION BY split) AS second_rank
+  FROM pairs
+)
+SELECT split, id, first_rank, second_rank, 0.4 * first_rank + (1 - 0.4) * second_rank AS prediction FROM ranked
+"""

@@ -115,3 +115,27 @@ SELECT split, id, concat(fa, fb, fc, fd, fe) AS pattern,
        CAST(fa + fb + fc + fd + fe AS INTEGER) AS observed
 FROM flags
 """
+
+# The same result in SQL (DuckDB dialect), used by the tests: social / gaming under the safe-divide rule.
+SAFE_DIVIDE_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, social_media_hours AS n, gaming_hours AS d FROM phone_train
+  UNION ALL SELECT 'test', id, social_media_hours, gaming_hours FROM phone_test
+)
+SELECT split, id,
+       CASE WHEN n IS NULL OR isnan(n) OR d IS NULL OR isnan(d) OR abs(d) < 1e-12 THEN NULL
+            WHEN isnan(n / d) THEN NULL ELSE n / d END AS quotient
+FROM rows
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: ln(1 + count) of the two count columns.
+LOG_COUNTS_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, notifications_per_day AS a, app_opens_per_day AS b FROM phone_train
+  UNION ALL SELECT 'test', id, notifications_per_day, app_opens_per_day FROM phone_test
+)
+SELECT split, id,
+       CASE WHEN a IS NULL OR isnan(a) OR a <= -1 THEN NULL ELSE ln(1 + a) END AS log_notifications,
+       CASE WHEN b IS NULL OR isnan(b) OR b <= -1 THEN NULL ELSE ln(1 + b) END AS log_app_opens
+FROM rows
+"""

@@ -239,3 +239,34 @@ def impute_missing_only(spark: SparkSession, data_dir: str, k: int = N_FOLDS) ->
         out.append(F.when(miss, F.col(f"_med_{c}")).otherwise(F.col(c)).alias(f"imputed_{c}"))
         out.append(miss.cast("tinyint").alias(f"{c}_is_imputed"))
     return rows.select(*out)
+
+
+# The same result in SQL (DuckDB dialect), used by the tests: per-fold training statistics.
+FOLD_NUMERIC_STATS_SQL = """
+WITH folds AS (
+  SELECT DISTINCT id, fold AS row_fold FROM fold_predictions
+  WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1' AND seed = 42 AND split = 'valid'
+),
+rows AS (SELECT t.*, f.row_fold FROM phone_train t JOIN folds f USING (id)),
+long AS (
+  UNPIVOT (SELECT row_fold, age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours,
+                  sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time FROM rows)
+  ON COLUMNS(* EXCLUDE (row_fold)) INTO NAME column_name VALUE x
+),
+grid AS (
+  SELECT f.range AS fold, c.column_name FROM range(0, 5) f,
+    (SELECT unnest(['age', 'daily_screen_time_hours', 'social_media_hours', 'gaming_hours', 'work_study_hours',
+                    'sleep_hours', 'notifications_per_day', 'app_opens_per_day', 'weekend_screen_time']) AS column_name) c
+),
+vals AS (
+  SELECT g.fold, g.column_name, l.x FROM grid g JOIN long l
+    ON l.column_name = g.column_name AND l.row_fold <> g.fold AND isfinite(l.x)
+),
+stats AS (
+  SELECT fold, column_name, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS sd, quantile_cont(x, 0.5) AS median
+  FROM vals GROUP BY fold, column_name
+)
+SELECT CAST(g.fold AS INTEGER) AS fold, g.column_name, CAST(coalesce(n, 0) AS BIGINT) AS n,
+       coalesce(mean, 0.0) AS mean, CASE WHEN sd >= 1e-6 THEN sd ELSE 1.0 END AS std, coalesce(median, 0.0) AS median
+FROM grid g LEFT JOIN stats USING (fold, column_name)
+"""

@@ -277,3 +277,22 @@ def validation_mask_bank(spark: SparkSession, data_dir: str, k: int = N_FOLDS, s
         F.col("fold").cast("int").alias("fold"), F.col("repeat").cast("int").alias("repeat"), spec.ID,
         mk.hidden_string(F.col("hidden")).alias("hidden"), F.size("hidden").cast("int").alias("n_hidden"),
     )
+
+
+# The same result in SQL (DuckDB dialect), used by the tests: test patterns with one to three missing core fields.
+PATTERN_DISTRIBUTION_SQL = """
+WITH p AS (
+  SELECT concat(
+    CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN '0' ELSE '1' END,
+    CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN '0' ELSE '1' END,
+    CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN '0' ELSE '1' END,
+    CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN '0' ELSE '1' END,
+    CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN '0' ELSE '1' END) AS pattern
+  FROM phone_test
+),
+c AS (
+  SELECT pattern, count(*) AS rows FROM p
+  WHERE length(pattern) - length(replace(pattern, '0', '')) BETWEEN 1 AND 3 GROUP BY pattern
+)
+SELECT pattern, CAST(rows AS BIGINT) AS rows, rows / (SELECT CAST(sum(rows) AS DOUBLE) FROM c) AS probability FROM c
+"""

@@ -515,3 +515,153 @@ SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id
        avg(prediction) AS prediction, CAST(count(*) AS BIGINT) AS n_models
 FROM latest GROUP BY run_id, split, id
 """
+
+_LATEST_AND_LABELS_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+kept AS (
+  SELECT * FROM rows WHERE id IN (
+    SELECT id FROM rows GROUP BY id HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1))
+),
+oof AS (
+  SELECT l.run_id, l.id, avg(l.prediction) AS s, any_value(k.addicted_label) AS y,
+         any_value(
+           (CASE WHEN k.daily_screen_time_hours IS NULL OR isnan(k.daily_screen_time_hours) THEN 0 ELSE 1 END)
+           + (CASE WHEN k.weekend_screen_time IS NULL OR isnan(k.weekend_screen_time) THEN 0 ELSE 1 END)
+           + (CASE WHEN k.social_media_hours IS NULL OR isnan(k.social_media_hours) THEN 0 ELSE 1 END)
+           + (CASE WHEN k.work_study_hours IS NULL OR isnan(k.work_study_hours) THEN 0 ELSE 1 END)
+           + (CASE WHEN k.gaming_hours IS NULL OR isnan(k.gaming_hours) THEN 0 ELSE 1 END)) AS observed,
+         any_value(
+           (k.daily_screen_time_hours IS NULL OR isnan(k.daily_screen_time_hours))
+           OR (k.weekend_screen_time IS NULL OR isnan(k.weekend_screen_time))
+           OR (k.social_media_hours IS NULL OR isnan(k.social_media_hours))) AS top3_missing
+  FROM latest l JOIN kept k USING (id) WHERE l.split = 'valid' GROUP BY l.run_id, l.id
+)
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: OOF AUC and rows per core5 slice.
+SLICE_AUC_SQL = _LATEST_AND_LABELS_SQL + """,
+tagged AS (
+  SELECT run_id, y, s, 'overall' AS slice FROM oof
+  UNION ALL SELECT run_id, y, s, CASE WHEN observed = 5 THEN 'core_complete' ELSE 'core_incomplete' END FROM oof
+  UNION ALL SELECT run_id, y, s, 'top3_incomplete' FROM oof WHERE top3_missing
+  UNION ALL SELECT run_id, y, s, 'observed_' || observed FROM oof
+),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id, slice ORDER BY s) + rank() OVER (PARTITION BY run_id, slice ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, slice, s) - 1) / 2.0 AS r FROM tagged
+),
+stats AS (
+  SELECT run_id, slice, sum(y) AS p, sum(1 - y) AS n, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad
+  FROM ranked GROUP BY run_id, slice
+),
+runs AS (SELECT DISTINCT run_id FROM fold_predictions WHERE split = 'valid'),
+grid AS (
+  SELECT run_id, slice FROM runs, (VALUES ('overall'), ('core_complete'), ('core_incomplete'), ('top3_incomplete'),
+    ('observed_0'), ('observed_1'), ('observed_2'), ('observed_3'), ('observed_4'), ('observed_5')) v(slice)
+)
+SELECT g.run_id, g.slice, CAST(coalesce(p + n, 0) AS BIGINT) AS n,
+       CASE WHEN p > 0 AND n > 0 AND bad = 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc
+FROM grid g LEFT JOIN stats USING (run_id, slice)
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: mean cross-entropy of OOF scores.
+LOG_LOSS_SQL = _LATEST_AND_LABELS_SQL + """
+SELECT run_id, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN count(*) FILTER (WHERE isnan(s)) = 0 THEN avg(
+         CASE WHEN s = 0 THEN CASE WHEN y = 0 THEN 0.0 ELSE 'inf'::DOUBLE END
+              WHEN s = 1 THEN CASE WHEN y = 1 THEN 0.0 ELSE 'inf'::DOUBLE END
+              ELSE greatest(ln(s / (1 - s)), 0) - ln(s / (1 - s)) * y + ln(1 + exp(-abs(ln(s / (1 - s)))))
+         END) END AS log_loss
+FROM oof GROUP BY run_id
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: per-run OOF summary.
+OOF_SUMMARY_SQL = _LATEST_AND_LABELS_SQL + """,
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id ORDER BY s) + rank() OVER (PARTITION BY run_id ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, s) - 1) / 2.0 AS r FROM oof
+),
+stats AS (
+  SELECT run_id, count(*) AS n, sum(y) AS p, sum(1 - y) AS nn, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad,
+         min(s) AS mn, max(s) AS mx, avg(s) AS mean, stddev_pop(s) AS sd
+  FROM ranked GROUP BY run_id
+),
+runs AS (SELECT DISTINCT run_id FROM fold_predictions WHERE split = 'valid'),
+total AS (SELECT count(*) AS k FROM kept)
+SELECT r.run_id,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN 'ok' ELSE 'refused' END AS status,
+       CAST(coalesce(n, 0) AS BIGINT) AS n,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN n / CAST(k AS DOUBLE) END AS coverage,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 AND p > 0 AND nn > 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * nn) END AS auc,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN mn END AS min,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN mx END AS max,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN mean END AS mean,
+       CASE WHEN coalesce(n, 0) > 0 AND bad = 0 THEN sd END AS std
+FROM runs r LEFT JOIN stats USING (run_id), total
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: pattern AUCs weighted by test pattern shares.
+PATTERN_WEIGHTED_AUC_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+kept AS (
+  SELECT * FROM rows WHERE id IN (
+    SELECT id FROM rows GROUP BY id HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1))
+),
+pat AS (
+  SELECT id, addicted_label AS y, concat(
+    CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN '0' ELSE '1' END,
+    CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN '0' ELSE '1' END,
+    CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN '0' ELSE '1' END,
+    CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN '0' ELSE '1' END,
+    CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN '0' ELSE '1' END) AS pattern
+  FROM kept
+),
+oof AS (
+  SELECT l.run_id, l.id, avg(l.prediction) AS s FROM latest l WHERE l.split = 'valid' GROUP BY l.run_id, l.id
+),
+v AS (SELECT o.run_id, o.s, p.y, p.pattern FROM oof o JOIN pat p USING (id)),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id, pattern ORDER BY s) + rank() OVER (PARTITION BY run_id, pattern ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, pattern, s) - 1) / 2.0 AS r FROM v
+),
+per AS (
+  SELECT run_id, pattern, sum(y) AS p, sum(1 - y) AS n, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad
+  FROM ranked GROUP BY run_id, pattern
+),
+auc AS (
+  SELECT run_id, pattern, (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) AS auc FROM per
+  WHERE p > 0 AND n > 0 AND bad = 0
+),
+tp AS (
+  SELECT concat(
+    CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN '0' ELSE '1' END,
+    CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN '0' ELSE '1' END,
+    CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN '0' ELSE '1' END,
+    CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN '0' ELSE '1' END,
+    CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN '0' ELSE '1' END) AS pattern
+  FROM phone_test
+),
+w AS (SELECT pattern, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM tp) AS weight FROM tp GROUP BY pattern),
+agg AS (
+  SELECT run_id, sum(weight * auc) / sum(weight) AS pattern_weighted_auc, count(*) AS used
+  FROM auc JOIN w USING (pattern) WHERE weight > 0 GROUP BY run_id
+),
+runs AS (SELECT DISTINCT run_id FROM fold_predictions WHERE split = 'valid')
+SELECT r.run_id, pattern_weighted_auc, CAST(coalesce(used, 0) AS INTEGER) AS patterns_used
+FROM runs r LEFT JOIN agg USING (run_id)
+"""

@@ -187,3 +187,83 @@ SELECT addicted_label, CAST(count(*) AS BIGINT) AS rows,
        count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM phone_train) AS share
 FROM phone_train GROUP BY addicted_label
 """
+
+_NA = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+
+# The same result in SQL (DuckDB dialect), used by the tests: missing counts ranked per split.
+MISSING_PROFILE_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours,
+         sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time, gender, stress_level,
+         academic_work_impact FROM phone_train
+  UNION ALL
+  SELECT 'test', age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours,
+         sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time, gender, stress_level,
+         academic_work_impact FROM phone_test
+),
+counts AS (
+  SELECT split,
+    count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS age,
+    count(*) FILTER (WHERE daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours)) AS daily_screen_time_hours,
+    count(*) FILTER (WHERE social_media_hours IS NULL OR isnan(social_media_hours)) AS social_media_hours,
+    count(*) FILTER (WHERE gaming_hours IS NULL OR isnan(gaming_hours)) AS gaming_hours,
+    count(*) FILTER (WHERE work_study_hours IS NULL OR isnan(work_study_hours)) AS work_study_hours,
+    count(*) FILTER (WHERE sleep_hours IS NULL OR isnan(sleep_hours)) AS sleep_hours,
+    count(*) FILTER (WHERE notifications_per_day IS NULL OR isnan(notifications_per_day)) AS notifications_per_day,
+    count(*) FILTER (WHERE app_opens_per_day IS NULL OR isnan(app_opens_per_day)) AS app_opens_per_day,
+    count(*) FILTER (WHERE weekend_screen_time IS NULL OR isnan(weekend_screen_time)) AS weekend_screen_time,
+    count(*) FILTER (WHERE gender IS NULL OR gender IN """ + _NA + """) AS gender,
+    count(*) FILTER (WHERE stress_level IS NULL OR stress_level IN """ + _NA + """) AS stress_level,
+    count(*) FILTER (WHERE academic_work_impact IS NULL OR academic_work_impact IN """ + _NA + """) AS academic_work_impact
+  FROM rows GROUP BY split
+),
+long AS (
+  UNPIVOT counts ON age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours, sleep_hours,
+    notifications_per_day, app_opens_per_day, weekend_screen_time, gender, stress_level, academic_work_impact
+  INTO NAME column_name VALUE missing
+)
+SELECT split, column_name, CAST(missing AS BIGINT) AS missing,
+       CAST(row_number() OVER (PARTITION BY split ORDER BY missing DESC, list_position(
+         ['age', 'daily_screen_time_hours', 'social_media_hours', 'gaming_hours', 'work_study_hours', 'sleep_hours',
+          'notifications_per_day', 'app_opens_per_day', 'weekend_screen_time', 'gender', 'stress_level',
+          'academic_work_impact'], column_name)) AS INTEGER) AS rank
+FROM long
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: level counts with missing as its own level.
+CATEGORY_FREQUENCIES_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, gender, stress_level, academic_work_impact FROM phone_train
+  UNION ALL SELECT 'test', gender, stress_level, academic_work_impact FROM phone_test
+),
+long AS (
+  SELECT split, 'gender' AS column_name, gender AS v FROM rows
+  UNION ALL SELECT split, 'stress_level', stress_level FROM rows
+  UNION ALL SELECT split, 'academic_work_impact', academic_work_impact FROM rows
+)
+SELECT split, column_name, CASE WHEN v IS NULL OR v IN """ + _NA + """ THEN '__MISSING__' ELSE v END AS level,
+       CAST(count(*) AS BIGINT) AS rows
+FROM long GROUP BY ALL
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: train and test means over finite values.
+MEAN_DRIFT_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours,
+         sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time FROM phone_train
+  UNION ALL
+  SELECT 'test', age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours,
+         sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time FROM phone_test
+),
+long AS (UNPIVOT rows ON COLUMNS(* EXCLUDE (split)) INTO NAME column_name VALUE x),
+means AS (
+  SELECT column_name, avg(x) FILTER (WHERE split = 'train' AND isfinite(x)) AS train_mean,
+         avg(x) FILTER (WHERE split = 'test' AND isfinite(x)) AS test_mean
+  FROM long GROUP BY column_name
+)
+SELECT column_name, train_mean, test_mean, abs(train_mean - test_mean) AS abs_diff,
+       CAST(row_number() OVER (ORDER BY abs(train_mean - test_mean) DESC NULLS LAST, list_position(
+         ['age', 'daily_screen_time_hours', 'social_media_hours', 'gaming_hours', 'work_study_hours', 'sleep_hours',
+          'notifications_per_day', 'app_opens_per_day', 'weekend_screen_time'], column_name)) AS INTEGER) AS rank
+FROM means
+"""
