@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwise import spec
 from foldwise.functions.columns import is_finite
 from foldwise.operators.metrics import auc_by_group, pearson_checked
+from foldwise.operators.predictions import latest_predictions
 from foldwise.operators.ranking import average_rank
 from foldwise.operators.scalars import attach
 from foldwise.session import materialize
@@ -49,14 +50,25 @@ def align_predictions(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN
 
 
 def pair_scores(t: Tables, first: str, second: str, how: str = "inner") -> DataFrame:
-    """(split, id, first, second) for OOF and test, joined by id."""
-    out = None
-    for split in ["oof", "test"]:
-        a = _scores(t, first, split).withColumnRenamed("prediction", "first")
-        b = _scores(t, second, split).withColumnRenamed("prediction", "second")
-        part = a.join(b, spec.ID, how).withColumn("split", F.lit(split))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """(split, id, first, second) for OOF and test: each run's mean score per id.
+
+    One scan reads both runs (the run filter is pushed into it), one
+    aggregation averages per (run, split, id) and a conditional aggregation
+    puts the two runs side by side, so no join is needed. With how='inner'
+    only ids scored by both runs are kept.
+    """
+    rows = t.fold_predictions.filter(F.col("run_id").isin([first, second]))
+    means = latest_predictions(rows).groupBy("run_id", "split", spec.ID).agg(F.avg("prediction").alias("_p"))
+    wide = means.groupBy("split", spec.ID).agg(
+        F.max(F.when(F.col("run_id") == first, F.col("_p"))).alias("first"),
+        F.max(F.when(F.col("run_id") == second, F.col("_p"))).alias("second"),
+        F.count_if(F.col("run_id") == first).alias("_has_first"),
+        F.count_if(F.col("run_id") == second).alias("_has_second"),
+    )
+    if how == "inner":
+        wide = wide.filter((F.col("_has_first") > 0) & (F.col("_has_second") > 0))
+    split = F.when(F.col("split") == "valid", F.lit("oof")).otherwise(F.lit("test"))
+    return wide.select(split.alias("split"), spec.ID, "first", "second")
 
 
 def align_runs(spark: SparkSession, data_dir: str, first: str = BEST_RUN, second: str = LATENT_RUN) -> DataFrame:
@@ -111,9 +123,8 @@ def weight_grid(step: float = 0.05) -> list[float]:
 
 
 def _oof_pairs(t: Tables, first: str, second: str) -> DataFrame:
-    a = _scores(t, first, "oof").withColumnRenamed("prediction", "first")
-    b = _scores(t, second, "oof").withColumnRenamed("prediction", "second")
-    return a.join(b, spec.ID).join(t.labels(), spec.ID).withColumnRenamed(spec.LABEL, "y")
+    oof = pair_scores(t, first, second).filter(F.col("split") == "oof").drop("split")
+    return oof.join(t.labels(), spec.ID).withColumnRenamed(spec.LABEL, "y")
 
 
 def search_table(oof: DataFrame, weights: list[float], methods=tuple(METHODS)) -> DataFrame:
@@ -204,9 +215,7 @@ def blended_rows(t: Tables, first: str, second: str, step: float = 0.05, method=
         method, first_weight = best["method"], float(best["first_weight"])
     oof = pairs.select(spec.ID, "first", "second", F.col("y").alias(spec.LABEL))
     oof = oof.withColumn("split", F.lit("oof"))
-    a = _scores(t, first, "test").withColumnRenamed("prediction", "first")
-    b = _scores(t, second, "test").withColumnRenamed("prediction", "second")
-    test = a.join(b, spec.ID).withColumn(spec.LABEL, F.lit(None).cast("int")).withColumn("split", F.lit("test"))
+    test = pair_scores(t, first, second).filter(F.col("split") == "test").withColumn(spec.LABEL, F.lit(None).cast("int"))
     rows = oof.unionByName(test)
     w = F.lit(first_weight)
     if method == "rank":
