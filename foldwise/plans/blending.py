@@ -36,7 +36,7 @@ def align_predictions(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN
     id sets and non-finite scores."""
     t = Tables(spark, data_dir)
     base = t.phone_test.select(spec.ID).distinct()
-    scores = _scores(t, run_id, "test")
+    scores = materialize(_scores(t, run_id, "test"))
     missing = base.join(scores, spec.ID, "left_anti").orderBy(spec.ID).limit(5).collect()
     extra = scores.join(base, spec.ID, "left_anti").orderBy(spec.ID).limit(5).collect()
     if missing or extra:

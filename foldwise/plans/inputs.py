@@ -22,15 +22,22 @@ N_FOLDS = 5
 
 
 class Tables:
-    """Lazy handles on the tables of one data folder."""
+    """Lazy handles on the tables of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Keyword arguments replace a table by a DataFrame, so the same jobs can
+    score predictions that were just made instead of the saved ones.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **overrides: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = overrides
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name == "overrides":
             raise AttributeError(name)
+        if name in self.__dict__.get("overrides", {}):
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
     # Derived inputs used by many branches of a job are computed once into

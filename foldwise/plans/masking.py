@@ -20,6 +20,7 @@ from foldwise.operators.scalars import attach
 from foldwise.operators.splits import round_half_even
 from foldwise.plans.folds import kept_with_folds
 from foldwise.plans.inputs import N_FOLDS, Tables
+from foldwise.session import materialize
 
 SEED = 42
 
@@ -270,7 +271,7 @@ def mask_bank(
 def validation_mask_bank(spark: SparkSession, data_dir: str, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """A fixed bank of hidden-cell masks for each fold's validation rows, three repeats each."""
     t = Tables(spark, data_dir)
-    bank = mask_bank(t, k, seed)
+    bank = materialize(mask_bank(t, k, seed))
     if bank.filter(F.size("hidden") > 0).limit(1).count() == 0:
         raise MaskingError("the mask bank hides nothing")
     return bank.select(

@@ -99,7 +99,10 @@ def _valid_runs(t: Tables) -> DataFrame:
 
 def oof_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: OOF AUC, coverage of kept train ids and the spread of OOF scores."""
-    t = Tables(spark, data_dir)
+    return oof_summary_of(Tables(spark, data_dir))
+
+
+def oof_summary_of(t: Tables) -> DataFrame:
     oof = _oof_labelled(t)
     total = t.labels().agg(F.count(F.lit(1)).alias("_total"))
     stats = oof.groupBy("run_id").agg(
@@ -156,7 +159,10 @@ def _fold_and_seed_auc(t: Tables):
 
 def cv_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of AUC across folds and seeds for every run."""
-    t = Tables(spark, data_dir)
+    return cv_stability_of(Tables(spark, data_dir))
+
+
+def cv_stability_of(t: Tables) -> DataFrame:
     fold, seed = _fold_and_seed_auc(t)
     seed_stats = fold.groupBy("run_id", "seed").agg(
         F.avg("auc").alias("mean_auc"),
@@ -212,7 +218,10 @@ def _slice_tags() -> F.Column:
 
 def slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """OOF AUC and rows per core5 missingness slice for every run; all slices listed."""
-    t = Tables(spark, data_dir)
+    return slice_auc_of(Tables(spark, data_dir))
+
+
+def slice_auc_of(t: Tables) -> DataFrame:
     rows = _oof_with_presence(t).withColumn("slice", F.explode(_slice_tags()))
     per = auc_by_group(rows, ["run_id", "slice"], "y", "prediction")
     grid = _valid_runs(t).withColumn("slice", F.explode(F.array(*[F.lit(s) for s in SLICES])))
@@ -242,7 +251,10 @@ def _pattern_weighted(rows: DataFrame, weights: DataFrame, groups: list[str]) ->
 
 def pattern_weighted_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """OOF AUC per core5 presence pattern averaged with test pattern shares, per run."""
-    t = Tables(spark, data_dir)
+    return pattern_weighted_auc_of(Tables(spark, data_dir))
+
+
+def pattern_weighted_auc_of(t: Tables) -> DataFrame:
     pw = _pattern_weighted(_oof_with_presence(t), _test_pattern_weights(t), ["run_id"])
     return _valid_runs(t).join(pw, "run_id", "left").select(
         "run_id",
@@ -352,7 +364,12 @@ def classification_gate(
 ) -> DataFrame:
     """Gate each run's OOF result: smoke never passes, one-fold probes need
     probe_auc, full runs need complete coverage, full_auc and n_splits folds."""
-    t = Tables(spark, data_dir)
+    return classification_gate_of(Tables(spark, data_dir), full_auc, probe_auc, n_splits, tol)
+
+
+def classification_gate_of(
+    t: Tables, full_auc: float = 0.968, probe_auc: float = 0.965, n_splits: int = 5, tol: float = 1e-12
+) -> DataFrame:
     valid = t.predictions().filter(F.col("split") == "valid")
     folds = valid.groupBy("run_id").agg(F.count_distinct("fold").cast("int").alias("folds"))
     oof = _oof_labelled(t)

@@ -18,7 +18,7 @@ from foldwise import spec
 from foldwise.functions import features as fx
 from foldwise.operators import learners as lrn
 from foldwise.operators.encoders import ROW_FOLD
-from foldwise.operators.splits import holdout_flags, stratified_folds
+from foldwise.operators.splits import holdout_flags, stratified_folds, stratified_sample
 from foldwise.plans.folds import kept_with_folds
 from foldwise.plans.inputs import N_FOLDS, Tables
 from foldwise.plans.masking import masked_training_features
@@ -112,8 +112,6 @@ def oof_training(
     spark = t.spark
     labels = t.labels()
     if sample_fraction is not None:
-        from foldwise.operators.splits import stratified_sample
-
         labels = stratified_sample(labels, sample_fraction, SEED)
     folds = materialize(stratified_folds(labels, k, seeds))
     numeric, cats = recipe_columns(groups, exclude)
@@ -156,6 +154,7 @@ def oof_training(
         fold_preds = fold_preds.unionByName(p)
     if out_dir is not None:
         fold_preds.write.mode("overwrite").partitionBy("seed", "fold").parquet(os.path.join(out_dir, "fold_predictions"))
+        write_run_metrics(t, fold_preds, out_dir)
     oof = fold_preds.filter(F.col("split") == "valid").groupBy(spec.ID).agg(F.avg("prediction").alias("prediction"))
     oof = oof.join(labels, spec.ID).select(F.lit("oof").alias("split"), spec.ID, F.col(spec.LABEL).cast("int").alias(spec.LABEL), "prediction")
     test = fold_preds.filter(F.col("split") == "test").groupBy(spec.ID).agg(F.avg("prediction").alias("prediction")).select(
@@ -167,6 +166,24 @@ def oof_training(
     return out
 
 
+def write_run_metrics(t: Tables, fold_preds: DataFrame, out_dir: str, run_id: str = "run") -> None:
+    """Write oof_summary, cv_stability, slice_auc and pattern_weighted_auc of new fold predictions."""
+    from foldwise.plans import metrics
+
+    saved = fold_preds.select(
+        F.lit(run_id).alias("run_id"), F.col("seed").cast("int"), F.col("fold").cast("int"), "split", spec.ID,
+        "prediction", F.current_timestamp().alias("written_at"),
+    )
+    scored = Tables(t.spark, t.data_dir, fold_predictions=materialize(saved))
+    for name, job in [
+        ("oof_summary", metrics.oof_summary_of),
+        ("cv_stability", metrics.cv_stability_of),
+        ("slice_auc", metrics.slice_auc_of),
+        ("pattern_weighted_auc", metrics.pattern_weighted_auc_of),
+    ]:
+        job(scored).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+
+
 def oof_training_run(spark: SparkSession, data_dir: str, k: int = N_FOLDS, seeds=(SEED,)) -> DataFrame:
     """Out-of-fold tree training on the best recipe with 20% core5 masking."""
     return oof_training(Tables(spark, data_dir), k, seeds)
