@@ -38,12 +38,28 @@ def _train_pattern_counts(t: Tables, k: int, kept: DataFrame | None = None) -> D
 
 
 def _kept(t: Tables, kept: DataFrame | None) -> DataFrame:
-    """Kept train rows with their fold in _row_fold: given, or the saved run's folds."""
-    return kept_with_folds(t) if kept is None else kept
+    """Kept train rows with their fold in _row_fold: given, or the saved run's folds (computed once)."""
+    if kept is not None:
+        return kept
+    if "_kept_folds" not in t.__dict__:
+        t.__dict__["_kept_folds"] = materialize(kept_with_folds(t))
+    return t.__dict__["_kept_folds"]
+
+
+def _memo(t: Tables, key, make):
+    """Compute a small derived table once per Tables object and reuse it."""
+    cache = t.__dict__.setdefault("_memo", {})
+    if key not in cache:
+        cache[key] = materialize(make())
+    return cache[key]
 
 
 def shift_weights(t: Tables, k: int = N_FOLDS, kept: DataFrame | None = None) -> DataFrame:
     """(fold, pattern, p_test, p_train, importance, probability) for incomplete test patterns."""
+    return _memo(t, ("shift", k, kept), lambda: _shift_weights(t, k, kept))
+
+
+def _shift_weights(t: Tables, k: int, kept: DataFrame | None) -> DataFrame:
     train = _train_pattern_counts(t, k, kept)
     n_train = train.groupBy("fold").agg(F.sum("c").alias("n_train"))
     test = t.phone_test.select(mk.core_pattern().alias("pattern"))
