@@ -297,3 +297,31 @@ ranked AS (
 )
 SELECT split, id, first_rank, second_rank, 0.4 * first_rank + (1 - 0.4) * second_rank AS prediction FROM ranked
 """
+
+# The same result in SQL (DuckDB dialect), used by the tests: two runs side by side with kept labels.
+ALIGN_RUNS_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+s AS (
+  SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id, avg(prediction) AS p
+  FROM latest WHERE run_id IN ('20260813T101620Z-gbt-final-v3-80612a1', '20260816T061122Z-gbt-dev-latent-5e2f7d0')
+  GROUP BY ALL
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+labels AS (
+  SELECT id, any_value(addicted_label) AS y FROM rows GROUP BY id
+  HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1)
+),
+w AS (
+  SELECT split, id,
+         max(p) FILTER (WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1') AS first,
+         max(p) FILTER (WHERE run_id = '20260816T061122Z-gbt-dev-latent-5e2f7d0') AS second
+  FROM s GROUP BY split, id
+)
+SELECT w.split, w.id, CAST(CASE WHEN w.split = 'oof' THEN l.y END AS INTEGER) AS addicted_label, first, second
+FROM w LEFT JOIN labels l USING (id)
+"""

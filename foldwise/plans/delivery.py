@@ -148,3 +148,14 @@ def landing_bundle_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dataset checks of every delivered bundle after scanning it, with quarantine counts."""
     rows, quarantine = csv_lines.scan_lines(Tables(spark, data_dir).upload_lines)
     return bundle_report(rows, quarantine)
+
+
+# The same result in SQL (DuckDB dialect), used by the tests: SHA-256 of each file rebuilt from its lines.
+FILE_FINGERPRINT_SQL = """
+WITH lines AS (
+  SELECT path, line_no, arg_min(line, landed_at) AS line FROM upload_lines GROUP BY path, line_no
+)
+SELECT path, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS n_bytes,
+       sha256(string_agg(line || chr(10), '' ORDER BY line_no)) AS sha256
+FROM lines GROUP BY path
+"""

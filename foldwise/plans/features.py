@@ -139,3 +139,47 @@ SELECT split, id,
        CASE WHEN b IS NULL OR isnan(b) OR b <= -1 THEN NULL ELSE ln(1 + b) END AS log_app_opens
 FROM rows
 """
+
+_NA_LIST = (
+    "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA',"
+    " 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+)
+
+# The same result in SQL (DuckDB dialect), used by the tests: filled categoricals.
+FILL_CATEGORICAL_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, gender, stress_level, academic_work_impact FROM phone_train
+  UNION ALL SELECT 'test', id, gender, stress_level, academic_work_impact FROM phone_test
+)
+SELECT split, id,
+  CASE WHEN gender IS NULL OR gender IN """ + _NA_LIST + """ THEN '__MISSING__' ELSE gender END AS gender,
+  CASE WHEN stress_level IS NULL OR stress_level IN """ + _NA_LIST + """ THEN '__MISSING__' ELSE stress_level END AS stress_level,
+  CASE WHEN academic_work_impact IS NULL OR academic_work_impact IN """ + _NA_LIST + """ THEN '__MISSING__'
+       ELSE academic_work_impact END AS academic_work_impact
+FROM rows
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: pairwise joins of filled categoricals.
+CATEGORICAL_INTERACTIONS_SQL = """
+WITH f AS (""" + FILL_CATEGORICAL_SQL + """)
+SELECT split, id, gender || '_' || stress_level AS gender_x_stress, gender || '_' || academic_work_impact AS gender_x_impact,
+       stress_level || '_' || academic_work_impact AS stress_x_impact
+FROM f
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: weekend minus daily, notifications minus opens.
+BEHAVIORAL_DELTAS_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, weekend_screen_time AS w, daily_screen_time_hours AS d, notifications_per_day AS n,
+         app_opens_per_day AS o FROM phone_train
+  UNION ALL SELECT 'test', id, weekend_screen_time, daily_screen_time_hours, notifications_per_day, app_opens_per_day
+  FROM phone_test
+),
+clean AS (
+  SELECT split, id, CASE WHEN isnan(w) THEN NULL ELSE w END AS w, CASE WHEN isnan(d) THEN NULL ELSE d END AS d,
+         CASE WHEN isnan(n) THEN NULL ELSE n END AS n, CASE WHEN isnan(o) THEN NULL ELSE o END AS o FROM rows
+)
+SELECT split, id, CASE WHEN isnan(w - d) THEN NULL ELSE w - d END AS weekend_minus_daily,
+       CASE WHEN isnan(n - o) THEN NULL ELSE n - o END AS notifications_minus_opens
+FROM clean
+"""

@@ -270,3 +270,69 @@ SELECT CAST(g.fold AS INTEGER) AS fold, g.column_name, CAST(coalesce(n, 0) AS BI
        coalesce(mean, 0.0) AS mean, CASE WHEN sd >= 1e-6 THEN sd ELSE 1.0 END AS std, coalesce(median, 0.0) AS median
 FROM grid g LEFT JOIN stats USING (fold, column_name)
 """
+
+_FOLDS_SQL = """
+WITH folds AS (
+  SELECT DISTINCT id, fold AS row_fold FROM fold_predictions
+  WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1' AND seed = 42 AND split = 'valid'
+),
+rows AS (SELECT t.*, f.row_fold FROM phone_train t JOIN folds f USING (id))
+"""
+
+_NA_LIST = (
+    "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA',"
+    " 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+)
+
+# The same result in SQL (DuckDB dialect), used by the tests: per-fold category codes (0 missing, 1 unseen).
+CATEGORY_VOCAB_SQL = _FOLDS_SQL + """,
+long AS (
+  SELECT row_fold, 'gender' AS column_name, gender AS level FROM rows
+  UNION ALL SELECT row_fold, 'stress_level', stress_level FROM rows
+  UNION ALL SELECT row_fold, 'academic_work_impact', academic_work_impact FROM rows
+),
+levels AS (
+  SELECT DISTINCT f.range AS fold, l.column_name, l.level FROM long l, range(0, 5) f
+  WHERE l.row_fold <> f.range AND l.level IS NOT NULL AND l.level NOT IN """ + _NA_LIST + """
+)
+SELECT CAST(fold AS INTEGER) AS fold, column_name, level,
+       CAST(row_number() OVER (PARTITION BY fold, column_name ORDER BY level COLLATE "C") + 1 AS INTEGER) AS code,
+       CAST(count(*) OVER (PARTITION BY fold, column_name) + 2 AS INTEGER) AS vocab_size
+FROM levels
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: fold-local median imputation of core5.
+IMPUTE_MISSING_ONLY_SQL = _FOLDS_SQL + """,
+grid AS (SELECT range AS fold FROM range(0, 5)),
+med AS (
+  SELECT g.fold,
+    quantile_cont(r.daily_screen_time_hours, 0.5) FILTER (WHERE isfinite(r.daily_screen_time_hours)) AS m1,
+    quantile_cont(r.weekend_screen_time, 0.5) FILTER (WHERE isfinite(r.weekend_screen_time)) AS m2,
+    quantile_cont(r.social_media_hours, 0.5) FILTER (WHERE isfinite(r.social_media_hours)) AS m3,
+    quantile_cont(r.work_study_hours, 0.5) FILTER (WHERE isfinite(r.work_study_hours)) AS m4,
+    quantile_cont(r.gaming_hours, 0.5) FILTER (WHERE isfinite(r.gaming_hours)) AS m5
+  FROM grid g JOIN rows r ON r.row_fold <> g.fold GROUP BY g.fold
+),
+scoped AS (
+  SELECT g.fold, CASE WHEN r.row_fold = g.fold THEN 'valid' ELSE 'train' END AS role, r.id,
+         r.daily_screen_time_hours AS a, r.weekend_screen_time AS b, r.social_media_hours AS c,
+         r.work_study_hours AS d, r.gaming_hours AS e
+  FROM grid g, rows r
+  UNION ALL
+  SELECT g.fold, 'test', t.id, t.daily_screen_time_hours, t.weekend_screen_time, t.social_media_hours,
+         t.work_study_hours, t.gaming_hours
+  FROM grid g, phone_test t
+)
+SELECT CAST(s.fold AS INTEGER) AS fold, role, id,
+  CASE WHEN a IS NULL OR isnan(a) THEN coalesce(m1, 0.0) ELSE a END AS imputed_daily_screen_time_hours,
+  CAST(CASE WHEN a IS NULL OR isnan(a) THEN 1 ELSE 0 END AS TINYINT) AS daily_screen_time_hours_is_imputed,
+  CASE WHEN b IS NULL OR isnan(b) THEN coalesce(m2, 0.0) ELSE b END AS imputed_weekend_screen_time,
+  CAST(CASE WHEN b IS NULL OR isnan(b) THEN 1 ELSE 0 END AS TINYINT) AS weekend_screen_time_is_imputed,
+  CASE WHEN c IS NULL OR isnan(c) THEN coalesce(m3, 0.0) ELSE c END AS imputed_social_media_hours,
+  CAST(CASE WHEN c IS NULL OR isnan(c) THEN 1 ELSE 0 END AS TINYINT) AS social_media_hours_is_imputed,
+  CASE WHEN d IS NULL OR isnan(d) THEN coalesce(m4, 0.0) ELSE d END AS imputed_work_study_hours,
+  CAST(CASE WHEN d IS NULL OR isnan(d) THEN 1 ELSE 0 END AS TINYINT) AS work_study_hours_is_imputed,
+  CASE WHEN e IS NULL OR isnan(e) THEN coalesce(m5, 0.0) ELSE e END AS imputed_gaming_hours,
+  CAST(CASE WHEN e IS NULL OR isnan(e) THEN 1 ELSE 0 END AS TINYINT) AS gaming_hours_is_imputed
+FROM scoped s JOIN med m USING (fold)
+"""

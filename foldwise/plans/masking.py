@@ -313,3 +313,69 @@ c AS (
 )
 SELECT pattern, CAST(rows AS BIGINT) AS rows, rows / (SELECT CAST(sum(rows) AS DOUBLE) FROM c) AS probability FROM c
 """
+
+_KEPT_FOLD_PATTERNS_SQL = """
+WITH folds AS (
+  SELECT DISTINCT id, fold AS row_fold FROM fold_predictions
+  WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1' AND seed = 42 AND split = 'valid'
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+kept AS (
+  SELECT * FROM rows WHERE id IN (
+    SELECT id FROM rows GROUP BY id HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1))
+),
+pat AS (
+  SELECT f.row_fold, concat(
+    CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN '0' ELSE '1' END,
+    CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN '0' ELSE '1' END,
+    CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN '0' ELSE '1' END,
+    CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN '0' ELSE '1' END,
+    CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN '0' ELSE '1' END) AS pattern
+  FROM kept JOIN folds f USING (id)
+),
+train AS (
+  SELECT g.range AS fold, p.pattern, count(*) AS c FROM range(0, 5) g JOIN pat p ON p.row_fold <> g.range
+  GROUP BY g.range, p.pattern
+),
+ntrain AS (SELECT fold, sum(c) AS n FROM train GROUP BY fold),
+tp AS (
+  SELECT concat(
+    CASE WHEN daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours) THEN '0' ELSE '1' END,
+    CASE WHEN weekend_screen_time IS NULL OR isnan(weekend_screen_time) THEN '0' ELSE '1' END,
+    CASE WHEN social_media_hours IS NULL OR isnan(social_media_hours) THEN '0' ELSE '1' END,
+    CASE WHEN work_study_hours IS NULL OR isnan(work_study_hours) THEN '0' ELSE '1' END,
+    CASE WHEN gaming_hours IS NULL OR isnan(gaming_hours) THEN '0' ELSE '1' END) AS pattern
+  FROM phone_test
+),
+test AS (SELECT pattern, count(*) AS c FROM tp GROUP BY pattern),
+weights AS (
+  SELECT g.range AS fold, t.pattern, t.c / (SELECT CAST(count(*) AS DOUBLE) FROM tp) AS p_test,
+         coalesce(tr.c, 0) / CAST(n.n AS DOUBLE) AS p_train, n.n AS n_train
+  FROM range(0, 5) g CROSS JOIN test t JOIN ntrain n ON n.fold = g.range
+  LEFT JOIN train tr ON tr.fold = g.range AND tr.pattern = t.pattern
+  WHERE t.pattern <> '11111'
+),
+imp AS (SELECT *, p_test / greatest(p_train, 0.5 / n_train) AS importance FROM weights)
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: per-fold shift weights of test patterns.
+PATTERN_SHIFT_WEIGHTS_SQL = _KEPT_FOLD_PATTERNS_SQL + """
+SELECT CAST(fold AS INTEGER) AS fold, pattern, p_test, p_train, importance,
+       importance / sum(importance) OVER (PARTITION BY fold) AS probability
+FROM imp
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: donor counts per fold and target pattern.
+MASK_SOURCES_SQL = _KEPT_FOLD_PATTERNS_SQL + """
+SELECT CAST(i.fold AS INTEGER) AS fold, i.pattern,
+       CAST(coalesce(sum(tr.c) FILTER (WHERE tr.pattern = '11111'), 0) AS BIGINT) AS complete_sources,
+       CAST(coalesce(sum(tr.c) FILTER (
+         WHERE NOT ((substr(i.pattern, 1, 1) = '1' AND substr(tr.pattern, 1, 1) = '0')
+                 OR (substr(i.pattern, 2, 1) = '1' AND substr(tr.pattern, 2, 1) = '0')
+                 OR (substr(i.pattern, 3, 1) = '1' AND substr(tr.pattern, 3, 1) = '0')
+                 OR (substr(i.pattern, 4, 1) = '1' AND substr(tr.pattern, 4, 1) = '0')
+                 OR (substr(i.pattern, 5, 1) = '1' AND substr(tr.pattern, 5, 1) = '0'))), 0) AS BIGINT
+       ) AS compatible_sources
+FROM imp i LEFT JOIN train tr ON tr.fold = i.fold
+GROUP BY i.fold, i.pattern
+"""

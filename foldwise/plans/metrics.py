@@ -682,3 +682,85 @@ runs AS (SELECT DISTINCT run_id FROM fold_predictions WHERE split = 'valid')
 SELECT r.run_id, pattern_weighted_auc, CAST(coalesce(used, 0) AS INTEGER) AS patterns_used
 FROM runs r LEFT JOIN agg USING (run_id)
 """
+
+_VALID_LABELLED_SQL = """
+WITH latest AS (
+  SELECT run_id, seed, fold, split, id, prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
+                                 ORDER BY written_at DESC, prediction DESC) AS rn
+    FROM fold_predictions) WHERE rn = 1
+),
+rows AS (SELECT DISTINCT * FROM phone_train),
+labels AS (
+  SELECT id, any_value(addicted_label) AS y FROM rows GROUP BY id
+  HAVING count(*) = 1 AND any_value(addicted_label) IN (0, 1)
+),
+v AS (SELECT l.run_id, l.seed, l.fold, l.id, l.prediction AS s, lab.y FROM latest l JOIN labels lab USING (id)
+      WHERE l.split = 'valid')
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: AUC spread across folds and seeds.
+CV_STABILITY_SQL = _VALID_LABELLED_SQL + """,
+tagged AS (SELECT run_id, seed, fold AS lvl, s, y FROM v UNION ALL SELECT run_id, seed, -1, s, y FROM v),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id, seed, lvl ORDER BY s) + rank() OVER (PARTITION BY run_id, seed, lvl ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, seed, lvl, s) - 1) / 2.0 AS r FROM tagged
+),
+per AS (
+  SELECT run_id, seed, lvl, sum(y) AS p, sum(1 - y) AS n, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad FROM ranked GROUP BY run_id, seed, lvl
+),
+auc AS (
+  SELECT run_id, seed, lvl, CASE WHEN p > 0 AND n > 0 AND bad = 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc
+  FROM per
+),
+groups AS (
+  SELECT DISTINCT run_id, seed, fold FROM latest WHERE split = 'valid'
+),
+fold_auc AS (
+  SELECT g.run_id, g.seed, g.fold, a.auc FROM groups g LEFT JOIN auc a ON a.run_id = g.run_id AND a.seed = g.seed AND a.lvl = g.fold
+),
+seed_auc AS (
+  SELECT g.run_id, g.seed, a.auc FROM (SELECT DISTINCT run_id, seed FROM groups) g
+  LEFT JOIN auc a ON a.run_id = g.run_id AND a.seed = g.seed AND a.lvl = -1
+)
+SELECT run_id, 'fold' AS level, seed, fold, auc, NULL::DOUBLE AS mean_auc, NULL::DOUBLE AS std_auc,
+       NULL::DOUBLE AS min_auc, NULL::DOUBLE AS max_auc FROM fold_auc
+UNION ALL
+SELECT s.run_id, 'seed', s.seed, NULL::INTEGER, s.auc, avg(f.auc), stddev_samp(f.auc), min(f.auc), max(f.auc)
+FROM seed_auc s JOIN fold_auc f USING (run_id, seed) GROUP BY s.run_id, s.seed, s.auc
+UNION ALL
+SELECT run_id, 'seeds', NULL::INTEGER, NULL::INTEGER, NULL::DOUBLE, avg(auc), stddev_pop(auc), NULL::DOUBLE, NULL::DOUBLE
+FROM seed_auc GROUP BY run_id
+UNION ALL
+SELECT run_id, 'folds', NULL::INTEGER, NULL::INTEGER, NULL::DOUBLE, avg(auc), stddev_pop(auc), NULL::DOUBLE, NULL::DOUBLE
+FROM fold_auc GROUP BY run_id
+"""
+
+# The same result in SQL (DuckDB dialect), used by the tests: the OOF gate per run.
+CLASSIFICATION_GATE_SQL = _VALID_LABELLED_SQL + """,
+nf AS (SELECT run_id, count(DISTINCT fold) AS folds FROM latest WHERE split = 'valid' GROUP BY run_id),
+oof AS (SELECT run_id, id, avg(s) AS s, any_value(y) AS y FROM v GROUP BY run_id, id),
+ranked AS (
+  SELECT *, (rank() OVER (PARTITION BY run_id ORDER BY s) + rank() OVER (PARTITION BY run_id ORDER BY s)
+             + count(*) OVER (PARTITION BY run_id, s) - 1) / 2.0 AS r FROM oof
+),
+per AS (
+  SELECT run_id, count(*) AS m, sum(y) AS p, sum(1 - y) AS n, sum(CASE WHEN y = 1 THEN r ELSE 0 END) AS rs,
+         sum(CASE WHEN isfinite(s) THEN 0 ELSE 1 END) AS bad FROM ranked GROUP BY run_id
+),
+total AS (SELECT count(*) AS k FROM labels),
+g AS (
+  SELECT nf.run_id, CAST(nf.folds AS INTEGER) AS folds, mr.profile,
+         coalesce(per.m, 0) / CAST(total.k AS DOUBLE) AS coverage,
+         CASE WHEN p > 0 AND n > 0 AND bad = 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc
+  FROM nf LEFT JOIN model_runs mr USING (run_id) LEFT JOIN per USING (run_id), total
+)
+SELECT run_id,
+       CASE WHEN profile = 'smoke' THEN 'smoke' WHEN folds = 1 THEN 'probe' ELSE 'full' END AS mode,
+       folds, coverage, auc,
+       CASE WHEN profile = 'smoke' THEN false
+            WHEN folds = 1 THEN coalesce(auc >= 0.965 - 1e-12, false)
+            ELSE coalesce(coverage >= 1 - 1e-12 AND auc >= 0.968 - 1e-12 AND folds = 5, false) END AS passed
+FROM g
+"""
