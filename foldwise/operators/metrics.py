@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import is_finite
-from foldwise.operators.scalars import attach
 from foldwise.operators.ranking import average_rank, double_bucket, running_totals
 
 
@@ -35,18 +34,17 @@ def auc_by_group(
         F.count_if(y == 1).cast("long").alias("_pos"),
         F.count_if(y == 0).cast("long").alias("_neg"),
     )
+    # Non-finite scores only matter as a reason for a NULL AUC, so they are
+    # ordered last; one pass of running totals then feeds a single aggregation.
+    order = F.when(is_finite(score), F.col(score)).otherwise(F.lit(float("inf")))
+    ranked = running_totals(per_score.withColumn("_o", order), groups, ["_o"], ["_neg"], double_bucket("_o", bits))
     used = (F.col("_pos") + F.col("_neg")) > 0
-    counts = per_score.groupBy(*groups).agg(
+    out = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("n_pos"),
         F.sum("_neg").alias("n_neg"),
         F.count_if(used & ~is_finite(score)).alias("_bad"),
+        F.sum(F.col("_pos") * (F.lit(2) * F.col("_neg_before") + F.col("_neg"))).alias("_u2"),
     )
-    finite = per_score.filter(is_finite(score) & used)
-    ranked = running_totals(finite, groups, [score], ["_neg"], double_bucket(score, bits))
-    u = ranked.groupBy(*groups).agg(
-        F.sum(F.col("_pos") * (F.lit(2) * F.col("_neg_before") + F.col("_neg"))).alias("_u2")
-    )
-    out = counts.join(u, on=groups, how="left") if groups else attach(counts, u)
     denom = F.lit(2.0) * F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & (F.col("_bad") == 0)
     return out.select(

@@ -52,7 +52,7 @@ class Tables:
 
     def predictions(self) -> DataFrame:
         if "_pred" not in self.__dict__:
-            self.__dict__["_pred"] = materialize(latest_predictions(self.fold_predictions))
+            self.__dict__["_pred"] = latest_predictions(self.fold_predictions)
         return self.__dict__["_pred"]
 
     def scores(self, split: str, runs=None) -> DataFrame:
