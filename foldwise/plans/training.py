@@ -9,6 +9,7 @@ joined back by key, never by position.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,7 @@ def oof_training(
     params: dict | None = None,
     sample_fraction: float | None = None,
     out_dir: str | None = None,
+    fold_workers: int = 3,
 ) -> DataFrame:
     """Cross-validated OOF and test predictions with masked augmentation.
 
@@ -128,7 +130,8 @@ def oof_training(
         kept = materialize(kept)
         train_all = masked_training_features(t, k, groups, exclude, kept=kept, fraction=masking_fraction, seed=seed)
         train_all = materialize(train_all)
-        for f in range(k):
+
+        def fit_fold(f: int, seed=seed, kept=kept, train_all=train_all) -> DataFrame:
             part = train_all.filter(F.col("fold") == f)
             flags = holdout_flags(
                 part.filter(F.col("copy_id").isNull()).select("fold", spec.ID, F.col(spec.LABEL).cast("int").alias(spec.LABEL)),
@@ -148,7 +151,12 @@ def oof_training(
             scored_test = lrn.score(model, test_feats).groupBy(spec.ID).agg(F.avg("prediction").alias("prediction")).select(
                 F.lit(seed).alias("seed"), F.lit(f).alias("fold"), F.lit("test").alias("split"), spec.ID, "prediction"
             )
-            per_model.append(materialize(scored_valid.unionByName(scored_test)))
+            return materialize(scored_valid.unionByName(scored_test))
+
+        # Folds are independent fits; a few run at once from driver threads so
+        # small fits do not leave the cluster idle between their jobs.
+        with ThreadPoolExecutor(max_workers=min(k, fold_workers)) as pool:
+            per_model.extend(pool.map(fit_fold, range(k)))
     fold_preds = per_model[0]
     for p in per_model[1:]:
         fold_preds = fold_preds.unionByName(p)
