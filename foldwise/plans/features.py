@@ -183,3 +183,22 @@ SELECT split, id, CASE WHEN isnan(w - d) THEN NULL ELSE w - d END AS weekend_min
        CASE WHEN isnan(n - o) THEN NULL ELSE n - o END AS notifications_minus_opens
 FROM clean
 """
+
+# The same result in SQL (DuckDB dialect), used by the tests: entertainment, known and unaccounted hours.
+BEHAVIORAL_TOTALS_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, social_media_hours AS s, gaming_hours AS g, work_study_hours AS w,
+         daily_screen_time_hours AS d FROM phone_train
+  UNION ALL SELECT 'test', id, social_media_hours, gaming_hours, work_study_hours, daily_screen_time_hours FROM phone_test
+),
+clean AS (
+  SELECT split, id, CASE WHEN isnan(s) THEN NULL ELSE s END AS s, CASE WHEN isnan(g) THEN NULL ELSE g END AS g,
+         CASE WHEN isnan(w) THEN NULL ELSE w END AS w, CASE WHEN isnan(d) THEN NULL ELSE d END AS d FROM rows
+)
+SELECT split, id,
+  CASE WHEN isnan(s + g) THEN NULL ELSE s + g END AS entertainment_hours,
+  CASE WHEN isnan(w - (s + g)) THEN NULL ELSE w - (s + g) END AS work_minus_entertainment,
+  CASE WHEN isnan(s + g + w) THEN NULL ELSE s + g + w END AS known_usage_hours,
+  CASE WHEN isnan(d - (s + g + w)) THEN NULL ELSE d - (s + g + w) END AS unaccounted_screen_time
+FROM clean
+"""
