@@ -202,3 +202,29 @@ SELECT split, id,
   CASE WHEN isnan(d - (s + g + w)) THEN NULL ELSE d - (s + g + w) END AS unaccounted_screen_time
 FROM clean
 """
+
+
+# The same result in SQL (DuckDB dialect), used by the tests: missing flags, count, ratio and pattern.
+MISSINGNESS_FEATURES_SQL = """
+WITH rows AS (
+  SELECT 'train' AS split, id, age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours, sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time, gender, stress_level, academic_work_impact FROM phone_train
+  UNION ALL SELECT 'test', id, age, daily_screen_time_hours, social_media_hours, gaming_hours, work_study_hours, sleep_hours, notifications_per_day, app_opens_per_day, weekend_screen_time, gender, stress_level, academic_work_impact FROM phone_test
+)
+SELECT split, id,
+  CAST(CASE WHEN (age IS NULL OR isnan(age)) THEN 1 ELSE 0 END AS TINYINT) AS age_is_missing,
+  CAST(CASE WHEN (daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours)) THEN 1 ELSE 0 END AS TINYINT) AS daily_screen_time_hours_is_missing,
+  CAST(CASE WHEN (social_media_hours IS NULL OR isnan(social_media_hours)) THEN 1 ELSE 0 END AS TINYINT) AS social_media_hours_is_missing,
+  CAST(CASE WHEN (gaming_hours IS NULL OR isnan(gaming_hours)) THEN 1 ELSE 0 END AS TINYINT) AS gaming_hours_is_missing,
+  CAST(CASE WHEN (work_study_hours IS NULL OR isnan(work_study_hours)) THEN 1 ELSE 0 END AS TINYINT) AS work_study_hours_is_missing,
+  CAST(CASE WHEN (sleep_hours IS NULL OR isnan(sleep_hours)) THEN 1 ELSE 0 END AS TINYINT) AS sleep_hours_is_missing,
+  CAST(CASE WHEN (notifications_per_day IS NULL OR isnan(notifications_per_day)) THEN 1 ELSE 0 END AS TINYINT) AS notifications_per_day_is_missing,
+  CAST(CASE WHEN (app_opens_per_day IS NULL OR isnan(app_opens_per_day)) THEN 1 ELSE 0 END AS TINYINT) AS app_opens_per_day_is_missing,
+  CAST(CASE WHEN (weekend_screen_time IS NULL OR isnan(weekend_screen_time)) THEN 1 ELSE 0 END AS TINYINT) AS weekend_screen_time_is_missing,
+  CAST(CASE WHEN (gender IS NULL OR gender IN """ + _NA_LIST + """) THEN 1 ELSE 0 END AS TINYINT) AS gender_is_missing,
+  CAST(CASE WHEN (stress_level IS NULL OR stress_level IN """ + _NA_LIST + """) THEN 1 ELSE 0 END AS TINYINT) AS stress_level_is_missing,
+  CAST(CASE WHEN (academic_work_impact IS NULL OR academic_work_impact IN """ + _NA_LIST + """) THEN 1 ELSE 0 END AS TINYINT) AS academic_work_impact_is_missing,
+  CAST(CASE WHEN (age IS NULL OR isnan(age)) THEN 1 ELSE 0 END + CASE WHEN (daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours)) THEN 1 ELSE 0 END + CASE WHEN (social_media_hours IS NULL OR isnan(social_media_hours)) THEN 1 ELSE 0 END + CASE WHEN (gaming_hours IS NULL OR isnan(gaming_hours)) THEN 1 ELSE 0 END + CASE WHEN (work_study_hours IS NULL OR isnan(work_study_hours)) THEN 1 ELSE 0 END + CASE WHEN (sleep_hours IS NULL OR isnan(sleep_hours)) THEN 1 ELSE 0 END + CASE WHEN (notifications_per_day IS NULL OR isnan(notifications_per_day)) THEN 1 ELSE 0 END + CASE WHEN (app_opens_per_day IS NULL OR isnan(app_opens_per_day)) THEN 1 ELSE 0 END + CASE WHEN (weekend_screen_time IS NULL OR isnan(weekend_screen_time)) THEN 1 ELSE 0 END + CASE WHEN (gender IS NULL OR gender IN """ + _NA_LIST + """) THEN 1 ELSE 0 END + CASE WHEN (stress_level IS NULL OR stress_level IN """ + _NA_LIST + """) THEN 1 ELSE 0 END + CASE WHEN (academic_work_impact IS NULL OR academic_work_impact IN """ + _NA_LIST + """) THEN 1 ELSE 0 END AS SMALLINT) AS missing_count,
+  (CASE WHEN (age IS NULL OR isnan(age)) THEN 1 ELSE 0 END + CASE WHEN (daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours)) THEN 1 ELSE 0 END + CASE WHEN (social_media_hours IS NULL OR isnan(social_media_hours)) THEN 1 ELSE 0 END + CASE WHEN (gaming_hours IS NULL OR isnan(gaming_hours)) THEN 1 ELSE 0 END + CASE WHEN (work_study_hours IS NULL OR isnan(work_study_hours)) THEN 1 ELSE 0 END + CASE WHEN (sleep_hours IS NULL OR isnan(sleep_hours)) THEN 1 ELSE 0 END + CASE WHEN (notifications_per_day IS NULL OR isnan(notifications_per_day)) THEN 1 ELSE 0 END + CASE WHEN (app_opens_per_day IS NULL OR isnan(app_opens_per_day)) THEN 1 ELSE 0 END + CASE WHEN (weekend_screen_time IS NULL OR isnan(weekend_screen_time)) THEN 1 ELSE 0 END + CASE WHEN (gender IS NULL OR gender IN """ + _NA_LIST + """) THEN 1 ELSE 0 END + CASE WHEN (stress_level IS NULL OR stress_level IN """ + _NA_LIST + """) THEN 1 ELSE 0 END + CASE WHEN (academic_work_impact IS NULL OR academic_work_impact IN """ + _NA_LIST + """) THEN 1 ELSE 0 END) / 12.0 AS missing_ratio,
+  concat_ws('|', CASE WHEN (age IS NULL OR isnan(age)) THEN 'age' END, CASE WHEN (daily_screen_time_hours IS NULL OR isnan(daily_screen_time_hours)) THEN 'daily_screen_time_hours' END, CASE WHEN (social_media_hours IS NULL OR isnan(social_media_hours)) THEN 'social_media_hours' END, CASE WHEN (gaming_hours IS NULL OR isnan(gaming_hours)) THEN 'gaming_hours' END, CASE WHEN (work_study_hours IS NULL OR isnan(work_study_hours)) THEN 'work_study_hours' END, CASE WHEN (sleep_hours IS NULL OR isnan(sleep_hours)) THEN 'sleep_hours' END, CASE WHEN (notifications_per_day IS NULL OR isnan(notifications_per_day)) THEN 'notifications_per_day' END, CASE WHEN (app_opens_per_day IS NULL OR isnan(app_opens_per_day)) THEN 'app_opens_per_day' END, CASE WHEN (weekend_screen_time IS NULL OR isnan(weekend_screen_time)) THEN 'weekend_screen_time' END, CASE WHEN (gender IS NULL OR gender IN """ + _NA_LIST + """) THEN 'gender' END, CASE WHEN (stress_level IS NULL OR stress_level IN """ + _NA_LIST + """) THEN 'stress_level' END, CASE WHEN (academic_work_impact IS NULL OR academic_work_impact IN """ + _NA_LIST + """) THEN 'academic_work_impact' END) AS missing_pattern
+FROM rows
+"""
