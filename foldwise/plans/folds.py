@@ -336,3 +336,28 @@ SELECT CAST(s.fold AS INTEGER) AS fold, role, id,
   CAST(CASE WHEN e IS NULL OR isnan(e) THEN 1 ELSE 0 END AS TINYINT) AS gaming_hours_is_imputed
 FROM scoped s JOIN med m USING (fold)
 """
+
+# The same result in SQL (DuckDB dialect), used by the tests: validation and test values standardised per fold.
+STANDARDIZE_SQL = """
+WITH stats AS (""" + FOLD_NUMERIC_STATS_SQL + """),
+folds AS (
+  SELECT DISTINCT id, fold AS row_fold FROM fold_predictions
+  WHERE run_id = '20260813T101620Z-gbt-final-v3-80612a1' AND seed = 42 AND split = 'valid'
+),
+scoped AS (
+  SELECT f.row_fold AS fold, 'valid' AS split, t.id, t.age, t.daily_screen_time_hours, t.social_media_hours,
+         t.gaming_hours, t.work_study_hours, t.sleep_hours, t.notifications_per_day, t.app_opens_per_day,
+         t.weekend_screen_time
+  FROM phone_train t JOIN folds f USING (id)
+  UNION ALL
+  SELECT g.range, 'test', t.id, t.age, t.daily_screen_time_hours, t.social_media_hours, t.gaming_hours,
+         t.work_study_hours, t.sleep_hours, t.notifications_per_day, t.app_opens_per_day, t.weekend_screen_time
+  FROM range(0, 5) g, phone_test t
+),
+filled AS (SELECT fold, split, id, coalesce(COLUMNS(* EXCLUDE (fold, split, id)), 'nan'::DOUBLE) FROM scoped),
+long AS (UNPIVOT filled ON COLUMNS(* EXCLUDE (fold, split, id)) INTO NAME column_name VALUE x)
+SELECT CAST(l.fold AS INTEGER) AS fold, l.split, l.id, l.column_name,
+       (l.x IS NOT NULL AND NOT isnan(l.x)) AS observed,
+       CASE WHEN l.x IS NOT NULL AND NOT isnan(l.x) THEN (l.x - s.mean) / s.std ELSE 0.0 END AS z
+FROM long l JOIN stats s ON s.fold = l.fold AND s.column_name = l.column_name
+"""
