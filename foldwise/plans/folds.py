@@ -361,3 +361,25 @@ SELECT CAST(l.fold AS INTEGER) AS fold, l.split, l.id, l.column_name,
        CASE WHEN l.x IS NOT NULL AND NOT isnan(l.x) THEN (l.x - s.mean) / s.std ELSE 0.0 END AS z
 FROM long l JOIN stats s ON s.fold = l.fold AND s.column_name = l.column_name
 """
+
+# The same result in SQL (DuckDB dialect), used by the tests: per-fold ordinal codes of filled levels.
+ORDINAL_ENCODE_SQL = _FOLDS_SQL + """,
+long AS (
+  SELECT row_fold, 'gender' AS column_name, gender AS level FROM rows
+  UNION ALL SELECT row_fold, 'stress_level', stress_level FROM rows
+  UNION ALL SELECT row_fold, 'academic_work_impact', academic_work_impact FROM rows
+),
+filled AS (
+  SELECT row_fold, column_name,
+         CASE WHEN level IS NULL OR level IN """ + _NA_LIST + """ THEN '__MISSING__' ELSE level END AS level FROM long
+),
+levels AS (SELECT DISTINCT f.range AS fold, l.column_name, l.level FROM filled l, range(0, 5) f WHERE l.row_fold <> f.range),
+coded AS (
+  SELECT fold, column_name, level,
+         CAST(row_number() OVER (PARTITION BY fold, column_name ORDER BY level COLLATE "C") - 1 AS INTEGER) AS code
+  FROM levels
+)
+SELECT CAST(fold AS INTEGER) AS fold, column_name, level, code FROM coded
+UNION ALL
+SELECT CAST(fold AS INTEGER), column_name, NULL, CAST(count(*) AS INTEGER) FROM coded GROUP BY fold, column_name
+"""
