@@ -42,3 +42,22 @@ def test_cv_stability_fold_rows_match_roc_auc(spark, small_dir):
     a = cv.toPandas().sort_values(["run_id", "seed", "fold"]).reset_index(drop=True)
     b = ra.toPandas().sort_values(["run_id", "seed", "fold"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_approx_fold_medians_within_rank_error(spark, small_dir):
+    from foldwise.plans import folds
+
+    got = folds.approx_fold_medians(spark, small_dir).toPandas()
+    train = pd.read_parquet(os.path.join(small_dir, "phone_train.parquet"))
+    fp = pd.read_parquet(os.path.join(small_dir, "fold_predictions.parquet"))
+    fold_of = fp[(fp.run_id == "20260813T101620Z-gbt-final-v3-80612a1") & (fp.seed == 42) & (fp.split == "valid")]
+    fold_of = fold_of[["id", "fold"]].drop_duplicates()
+    rows = train.merge(fold_of, on="id")
+    for r in got.itertuples():
+        vals = rows[rows.fold != r.fold][r.column_name]
+        vals = np.sort(vals[np.isfinite(vals)].to_numpy())
+        assert r.n == len(vals)
+        positions = np.nonzero(vals == r.median_approx)[0] + 1
+        assert len(positions) > 0
+        n = len(vals)
+        assert np.min(np.abs(positions - n / 2)) <= 0.01 * n + 1
