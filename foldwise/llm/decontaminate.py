@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.bloom import bloom_filter, may_hold
 from foldwise.llm.scratch import saved
-from foldwise.llm.words import mix, shingles, split_words, text_slices
+from foldwise.llm.words import shingles, split_words, text_slices
 from foldwise.llm.workers import map_arrow
 from foldwise.sources.tables import read_table
 
@@ -25,28 +26,11 @@ from foldwise.sources.tables import read_table
 TILE_WORDS = 5
 #: Share of an item's words that tiles must cover.
 COVERAGE = 0.8
-#: 64-bit words of the filter that the scan of the documents asks first: 2 MB however many items there are.
-FILTER_WORDS = 1 << 18
 
 _MODULUS = (1 << 61) - 1
 _BREAK = 0
 
 
-def _filter_bits(seeds: np.ndarray) -> np.ndarray:
-    """Three bits of a 64-bit word for each seed."""
-    bits = mix(seeds ^ np.uint64(0xA0761D6478BD642F))
-    one = np.uint64(1)
-    return (
-        (one << (bits & np.uint64(63)))
-        | (one << ((bits >> np.uint64(6)) & np.uint64(63)))
-        | (one << ((bits >> np.uint64(12)) & np.uint64(63)))
-    )
-
-
-def _filter_place(seeds: np.ndarray) -> np.ndarray:
-    return (seeds % np.uint64(FILTER_WORDS)).astype(np.int64)
-
-
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -62,14 +46,6 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _filter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seeds = np.asarray(batch.column("seed")).view(np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_filter_place(seeds)), pa.array(_filter_bits(seeds).view(np.int64))], names=["place", "bits"]
-        )
-
-
 def _shared_runs(shared):
     """Of each document, the words that lie in possible seeds, in runs set apart by a break, and those seeds."""
 
@@ -79,8 +55,7 @@ def _shared_runs(shared):
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
                 seeds, first = shingles(words, TILE_WORDS)
-                bits = _filter_bits(seeds)
-                hits = np.flatnonzero(table[_filter_place(seeds)] & bits == bits)
+                hits = np.flatnonzero(may_hold(table, seeds))
                 doc = np.searchsorted(first, hits, side="right") - 1
                 found = []
                 for i in np.unique(doc):
@@ -180,11 +155,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     """
     items = saved(map_arrow(benchmark.select("item_id", "text"), _item_rows, "item_id long, item_words binary, seeds array<long>"))
     item_seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    bits = map_arrow(item_seeds.select("seed"), _filter_rows, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    table = np.zeros(FILTER_WORDS, dtype=np.uint64)
-    filled = bits.toPandas()
-    table[filled.place.to_numpy(np.int64)] = filled.bits.to_numpy(np.int64).view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(item_seeds.select("seed")))
     found = saved(
         map_arrow(
             docs.select(F.col("doc_id").cast("long"), "text"), _shared_runs(shared), "doc_id long, doc_words binary, seeds array<long>"

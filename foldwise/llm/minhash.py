@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from foldwise.llm.bloom import bloom_filter, may_hold
 from foldwise.llm.components import connected_components
 from foldwise.llm.scratch import saved
 from foldwise.llm.workers import map_arrow
@@ -29,7 +30,7 @@ CIRCLE_BITS = 18
 BANDS = 32
 BAND_ROWS = 4
 
-_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, shingles binary"
+_SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
 @lru_cache(maxsize=1)
@@ -51,28 +52,50 @@ def signature(items: np.ndarray, coordinates: int = BANDS * BAND_ROWS) -> np.nda
 
 
 def _band_keys(sign: np.ndarray) -> np.ndarray:
+    """Keys of all bands, and of all pairs of neighbouring bands.
+
+    The pairs split a large group of copies into small buckets of its most
+    similar members, whose hubs are near enough to link those at the group's edge.
+    """
     rows = sign.astype(np.uint64).reshape(BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for j in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, j])
-    return keys.view(np.int64)
+    pairs = mix(keys * np.uint64(0x9E3779B97F4A7C15) + np.roll(keys, 1))
+    return np.concatenate((keys, pairs)).view(np.int64)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    hashes, first = shingles(split_words(texts, NOT_SPACE), width)
+    return [np.unique(hashes[low:high]) for low, high in zip(first, first[1:])]
+
+
+def _sets_of(wanted, width: int):
+    """Full shingle sets of the documents whose ids may be wanted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted.value, np.asarray(batch.column("doc_id")).view(np.uint64))))
+            for part in text_slices(batch):
+                sets = [x.tobytes() for x in _shingle_sets(part.column("text"), width)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    return run
 
 
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                hashes, first = shingles(split_words(part.column("text"), NOT_SPACE), width)
-                sets = [np.unique(hashes[low:high]) for low, high in zip(first, first[1:])]
+                sets = _shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").cast(pa.int64()),
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array([hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in sets], pa.binary()),
                         pa.array([_band_keys(signature(x)) if len(x) else None for x in sets], pa.list_(pa.int64())),
-                        pa.array([x.tobytes() for x in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "bands", "shingles"],
+                    names=["doc_id", "n_shingles", "set_key", "bands"],
                 )
 
     return run
@@ -93,9 +116,9 @@ def shared_items(left: pd.Series, right: pd.Series) -> pd.Series:
 def _candidates(sketches: DataFrame) -> DataFrame:
     """Pairs (doc_id, hub) of different texts that share a band.
 
-    A band's bucket proposes its members against two hubs rather than against
-    each other: the member that meets most others over all its bands, and one
-    that is the same for many buckets. A group of copies thus gives pairs in
+    A band's bucket proposes its members against three hubs rather than against
+    each other: the member that meets most others over all its bands, and two
+    that are the same for many buckets. A group of copies thus gives pairs in
     proportion to its size, and members of a group are closest to its centre.
     """
     rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
@@ -107,9 +130,10 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"),
-            F.max(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("other"),
+            F.max(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("second"),
+            F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("third"),
         )
-        .select("bucket", F.explode(F.array_distinct(F.array("centre", "other"))).alias("hub"))
+        .select("bucket", F.explode(F.array_distinct(F.array("centre", "second", "third"))).alias("hub"))
     )
     return (
         rows.join(hubs, "bucket")
@@ -136,8 +160,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = members.where("doc_id = class_id").select("doc_id")
     different = usable.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     pairs = saved(_candidates(different.select("doc_id", "bands")))
-    sets = usable.select("doc_id", "n_shingles", "shingles").dropDuplicates(["doc_id"])
-    right = sets.toDF("hub", "n_hub", "hub_shingles")
+    wanted = bloom_filter(pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct())
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    sets = map_arrow(named, _sets_of(wanted, width), "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    sets = saved(sets.withColumn("n_shingles", (F.length("shingles") / 8).cast("long")))
+    right = sets.select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("n_hub"), F.col("shingles").alias("hub_shingles"))
     shared = shared_items("shingles", "hub_shingles")
     links = (
         pairs.join(sets, "doc_id")
