@@ -46,3 +46,18 @@ def may_hold(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value may be in the filter; false only for values that are not."""
     bits = _bits(values)
     return table[_place(values)] & bits == bits
+
+
+def possible_rows(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Rows of `df` whose long `column` may be among the only column of `wanted`; the others never leave their task.
+
+    `column` must hold no nulls. An exact join has to follow.
+    """
+    table = df.sparkSession.sparkContext.broadcast(bloom_filter(wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.asarray(batch.column(column)).view(np.uint64)
+            yield batch.filter(pa.array(may_hold(table.value, values)))
+
+    return map_arrow(df, run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema))
