@@ -77,7 +77,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen[length] = seen.get(length, 0) + count
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(np.full(len(lengths), task), pa.int64()), pa.array(number)],
-            names=[*batch.schema.names, "_task", "_number"],
+            names=["row", "length", "task", "number"],
         )
 
 
@@ -90,12 +90,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     place from their number among the rows of the same length, counted per task
     first. An empty table gives an empty result.
     """
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, _task long, _number long"
-    rows = saved(map_arrow(pieces, _numbered, schema))
-    counts = rows.groupBy("length", "_task").agg(F.count("*").alias("n"))
-    before = counts.alias("b").selectExpr(
-        "length", "_task", "sum(n) over (partition by length order by _task) - n as _before"
-    )
+    rows = saved(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    lengths = rows.select(F.col("_row").alias("row"), F.col("length").cast("long").alias("length"))
+    numbered = saved(map_arrow(lengths, _numbered, "row long, length long, task long, number long"))
+    counts = numbered.groupBy("length", "task").agg(F.count("*").alias("n"))
+    before = counts.selectExpr("length", "task", "sum(n) over (partition by length order by task) - n as before")
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     if not histogram:
         return pieces.withColumns({"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")})
@@ -103,16 +102,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = np.asarray(batch.column("_before")) + np.asarray(batch.column("_number"))
-            sequence, offset = layout.place(np.asarray(batch.column("length")), number)
-            kept = [name for name in batch.schema.names if name not in ("_task", "_number", "_before")]
+            sequence, offset = layout.place(np.asarray(batch.column("length")), np.asarray(batch.column("number")))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in kept), pa.array(sequence), pa.array(offset)],
-                names=[*kept, "sequence_id", "offset"],
+                [batch.column("row"), pa.array(sequence), pa.array(offset)], names=["_row", "sequence_id", "offset"]
             )
 
-    joined = rows.join(before, ["length", "_task"]).select(*rows.columns, "_before")
-    return map_arrow(joined, placed, schema.replace("_task", "sequence_id").replace("_number", "offset"))
+    number = (F.col("before") + F.col("number")).alias("number")
+    places = map_arrow(
+        numbered.join(before, ["length", "task"]).select("row", "length", number), placed, "_row long, sequence_id long, offset long"
+    )
+    return rows.join(places, "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The configuration linear program asks for the fewest patterns (multisets of
 lengths that fit one sequence) that together hold every piece. Multiplicative
 weights solve it: lengths that are covered least weigh most, and a knapsack
-dynamic program prices the best patterns for the current weights. The result is
-rounded down to whole patterns, and the few pieces left over go where they fit best.
+dynamic program prices the best patterns for the current weights. They are used
+a whole number of times, and the pieces left over go where they fit best.
 All of it depends on the number of distinct lengths, not on the number of pieces.
 """
 
@@ -15,6 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 
 ROUNDS = 40
+NEAR_BEST = 0.003
+STEP = 0.2
+RATE = 0.03
 
 
 @dataclass
@@ -67,23 +70,35 @@ def best_patterns(lengths: np.ndarray, weights: np.ndarray, capacity: int) -> tu
     return copies, weights + value[capacity - lengths]
 
 
-def fractional_patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
-    """Patterns with fractional numbers of uses that cover every length about evenly."""
-    covered = np.zeros(len(lengths))
-    found: dict[bytes, float] = {}
-    for _ in range(ROUNDS):
-        lack = np.exp(-4.0 * (covered - covered.min()))
-        copies, weight = best_patterns(lengths, lack * lengths / capacity, capacity)
-        # The patterns of the lengths that lack most; each is used until its scarcest length is covered once more.
-        good = np.flatnonzero(weight >= np.quantile(weight, 0.5))
-        uses = np.where(copies[good] > 0, counts / np.maximum(copies[good], 1), np.inf).min(axis=1) / len(good)
-        covered += (copies[good] * uses[:, None]).sum(axis=0) / counts
-        for row, use in zip(copies[good], uses):
-            found[row.tobytes()] = found.get(row.tobytes(), 0.0) + use
-    scale = 1.0 / max(covered.max(), 1e-12)
-    return sorted(
-        ((np.frombuffer(row, dtype=np.int32), use * scale) for row, use in found.items()), key=lambda x: -x[1]
-    )
+def priced_patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """Patterns with their whole numbers of uses, which together hold no more pieces than there are.
+
+    Every round uses the patterns of the highest price on a share of the pieces
+    left. Lengths that lag behind then rise in price by a factor, so that the
+    next patterns take more of them.
+    """
+    left, price, patterns = counts.copy(), lengths / capacity, []
+    for turn in range(ROUNDS):
+        here = np.flatnonzero(left)
+        if not len(here):
+            break
+        copies, value = best_patterns(lengths[here], price[here], capacity)
+        good = np.argsort(-value, kind="stable")
+        good = good[value[good] >= value.max() * (1 - NEAR_BEST)]
+        share = max(1.0 / (ROUNDS - turn), STEP)
+        goal = left[here] * (1 - share)
+        for row in copies[good]:
+            held = np.flatnonzero(row)
+            uses = int(((left[here[held]] - goal[held]) / row[held]).min())
+            if uses > 0:
+                left[here[held]] -= uses * row[held]
+                whole = np.zeros(len(lengths), dtype=np.int32)
+                whole[here[held]] = row[held]
+                patterns.append((whole, uses))
+        lag = left / counts
+        price = price * np.exp(RATE * (lag - lag.mean()))
+        price = price / (price @ counts) * (lengths @ counts) / capacity
+    return patterns
 
 
 def _fit_rest(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
@@ -113,21 +128,31 @@ def _fit_rest(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tupl
     return [group for groups in gaps.values() for group in groups]
 
 
+def _rounded(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int, patterns: list[tuple[dict[int, int], int]]
+) -> list[tuple[dict[int, int], int]]:
+    """The leading patterns, as many as give the fewest sequences once the rest goes where it fits best."""
+    plans = []
+    for quarters in (4, 3, 2, 1, 0):
+        kept, left = patterns[: len(patterns) * quarters // 4], counts.copy()
+        for items, uses in kept:
+            for at, copies in items.items():
+                left[at] -= copies * uses
+        plans.append(kept + _fit_rest(lengths, left, capacity))
+    return min(plans, key=lambda plan: sum(uses for _, uses in plan))
+
+
 def plan_layout(histogram: dict[int, int], capacity: int) -> Layout:
     """Places for `histogram[length]` pieces of every length from 1 to `capacity`."""
     lengths = np.array(sorted(histogram), dtype=np.int64)
     counts = np.array([histogram[x] for x in lengths.tolist()], dtype=np.int64)
-    left, patterns = counts.copy(), []
-    full = lengths == capacity
-    inner = np.flatnonzero(~full)
+    patterns = []
+    inner = np.flatnonzero(lengths < capacity)
     if len(inner):
-        for copies, use in fractional_patterns(lengths[inner], counts[inner], capacity):
+        for copies, uses in priced_patterns(lengths[inner], counts[inner], capacity):
             held = np.flatnonzero(copies)
-            whole = min(int(use), int((left[inner[held]] // copies[held]).min()))
-            if whole:
-                left[inner[held]] -= whole * copies[held].astype(np.int64)
-                patterns.append((dict(zip(inner[held].tolist(), copies[held].tolist())), whole))
-    patterns += _fit_rest(lengths, left, capacity)
+            patterns.append((dict(zip(inner[held].tolist(), copies[held].tolist())), uses))
+    patterns = _rounded(lengths, counts, capacity, patterns)
     taken = np.zeros(len(lengths), dtype=np.int64)
     length_first = np.cumsum(counts) - counts
     rows, sequence = [], 0

@@ -11,8 +11,8 @@ import regex
 from foldwise.llm.words import NOT_SPACE, split_words
 
 #: Distinct words (about 40 bytes each) and word parts that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 3_000_000
-REMEMBERED_PARTS = 300_000
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PARTS = 150_000
 
 #: Characters whose lower case or composed form may depend on their neighbours, and control characters.
 _UNUSUAL = regex.compile(r"[\x00-\x1f\x7f-\x9fİɐ-\U0010ffff]").search

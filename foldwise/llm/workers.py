@@ -28,6 +28,11 @@ def ship_package(spark: SparkSession) -> None:
 def map_arrow(
     df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """`df.mapInArrow(run, schema)` with this package at hand in the workers."""
+    """`df.mapInArrow(run, schema)` with this package at hand in the workers, which return their free memory after each task."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(task, schema)
