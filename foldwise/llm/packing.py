@@ -111,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = map_arrow(
         numbered.join(before, ["length", "task"]).select("row", "length", number), placed, "_row long, sequence_id long, offset long"
     )
-    return rows.join(places, "_row").drop("_row")
+    return rows.join(places.hint("merge"), "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
