@@ -37,6 +37,12 @@ def long_numeric(df: DataFrame, columns: list[str], keep: list[str]) -> DataFram
     ).select(*keep, "_v.column_name", finite_or_null("_v.x").alias("x"))
 
 
+def _fold_grid(rows: DataFrame, columns: list[str], k: int) -> DataFrame:
+    """Every (fold, column_name), also those without a value."""
+    folds = rows.sparkSession.range(k).select(F.col("id").cast("int").alias("fold"))
+    return folds.withColumn("column_name", F.explode(F.array(*[F.lit(c) for c in columns])))
+
+
 def numeric_stats(rows: DataFrame, columns: list[str], k: int, row_fold: str = ROW_FOLD) -> DataFrame:
     """(fold, column_name, n, mean, std, median) over each fold's training part.
 
@@ -58,12 +64,7 @@ def numeric_stats(rows: DataFrame, columns: list[str], k: int, row_fold: str = R
         F.sum(F.col("_n") * F.col("_var") + F.col("_n") * F.pow(F.col("_mean") - F.col("_tmean"), 2)).alias("_m2")
     )
     medians = exact_medians(long, k, row_fold)
-    grid = (
-        rows.sparkSession.range(k)
-        .select(F.col("id").cast("int").alias("fold"))
-        .withColumn("column_name", F.explode(F.array(*[F.lit(c) for c in columns])))
-    )
-    out = grid.join(tot, ["fold", "column_name"], "left").join(m2, ["fold", "column_name"], "left").join(
+    out = _fold_grid(rows, columns, k).join(tot, ["fold", "column_name"], "left").join(m2, ["fold", "column_name"], "left").join(
         medians, ["fold", "column_name"], "left"
     )
     std = F.sqrt(F.col("_m2") / F.col("n"))
@@ -112,9 +113,14 @@ def approx_medians(rows: DataFrame, columns: list[str], k: int, accuracy: int =
     """
     long = long_numeric(rows, columns, [row_fold]).filter(F.col("x").isNotNull())
     long = long.withColumn("fold", F.explode(train_folds(k, row_fold)))
-    return long.groupBy("fold", "column_name").agg(
+    found = long.groupBy("fold", "column_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("x", 0.5, accuracy).alias("median_approx")
     )
+    return (
+        _fold_grid(rows, columns, k)
+        .join(found, ["fold", "column_name"], "left")
+        .select("fold", "column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "median_approx")
+    )
 
 
 def level_table(rows: DataFrame, columns: list[str], k: int, row_fold: str = ROW_FOLD, missing=None) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,10 @@ def tree_pipeline(
     params: dict | None = None,
     encoding: str = "ordinal",
 ) -> Pipeline:
-    """StringIndexer (or TargetEncoder) + VectorAssembler + GBTClassifier."""
+    """StringIndexer (or TargetEncoder) + VectorAssembler + GBTClassifier.
+
+    Trees split encoded text as numbers, so a column may have more levels than a tree has bins.
+    """
     stages = []
     coded = []
     for c in categorical:
@@ -63,6 +66,11 @@ def tree_pipeline(
             )
         )
         coded = [f"{c}__te" for c in coded]
+    if coded:
+        # A computed column carries no list of levels.
+        plain = ", ".join(f"`{c}` + 0.0D AS `{c}__number`" for c in coded)
+        stages.append(SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"))
+        coded = [f"{c}__number" for c in coded]
     stages.append(VectorAssembler(inputCols=numeric + coded, outputCol="features", handleInvalid="keep"))
     p = dict(DEFAULT_TREE_PARAMS)
     p.update(params or {})
@@ -79,7 +87,7 @@ def positive_probability(scored: DataFrame, out: str = "prediction") -> DataFram
     """Replace Spark ML's output columns with the probability of label 1."""
     p = vector_to_array(F.col("probability")).getItem(1)
     drop = [c for c in ["features", "rawPrediction", "probability", "prediction"] if c in scored.columns]
-    coded = [c for c in scored.columns if c.endswith("__code") or c.endswith("__te")]
+    coded = [c for c in scored.columns if c.endswith(("__code", "__te", "__number"))]
     return scored.withColumn("_p", p).drop(*drop, *coded).withColumnRenamed("_p", out)
 
 
@@ -169,13 +177,13 @@ CATEGORY_LEVELS = {
 
 
 def category_indicators(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One 0/1 column per known level of each categorical (exact text match)."""
+    """One 0/1 column per level of each categorical, whatever its case and outer white space."""
     cols = []
     out = df
     for c, levels in CATEGORY_LEVELS.items():
         for lv in levels:
             name = f"is_{c}_{lv}"
-            out = out.withColumn(name, (F.col(c) == F.lit(lv)).cast("double"))
+            out = out.withColumn(name, (F.lower(F.trim(F.col(c))) == F.lit(lv.lower())).cast("double"))
             out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
             cols.append(name)
     return out, cols

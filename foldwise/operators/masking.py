@@ -42,7 +42,8 @@ def cumulative(table: DataFrame, groups: list[str], prob: str = "probability", o
     """
     w = Window.partitionBy(*groups).orderBy(order) if groups else Window.orderBy(order)
     hi = F.sum(prob).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return table.withColumn("cum_hi", hi).withColumn("cum_lo", F.col("cum_hi") - F.col(prob))
+    # Each range begins exactly where the one before it ends.
+    return table.withColumn("cum_hi", hi).withColumn("cum_lo", F.lag("cum_hi", 1, 0.0).over(w))
 
 
 def pick_by_probability(rows: DataFrame, table: DataFrame, groups: list[str], u: Column, out: str = "pattern") -> DataFrame:

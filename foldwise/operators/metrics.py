@@ -43,7 +43,10 @@ def auc_by_group(
         F.sum("_pos").alias("n_pos"),
         F.sum("_neg").alias("n_neg"),
         F.count_if(used & ~is_finite(score)).alias("_bad"),
-        F.sum(F.col("_pos") * (F.lit(2) * F.col("_neg_before") + F.col("_neg"))).alias("_u2"),
+        # Their products outgrow 64 bits from a few billion rows of each class on.
+        F.sum(
+            F.col("_pos").cast("decimal(19,0)") * (F.lit(2) * F.col("_neg_before") + F.col("_neg")).cast("decimal(19,0)")
+        ).alias("_u2"),
     )
     denom = F.lit(2.0) * F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & (F.col("_bad") == 0)

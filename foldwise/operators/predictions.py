@@ -15,10 +15,16 @@ KEY = ["run_id", "seed", "fold", "split", "id"]
 
 
 def latest_predictions(fp: DataFrame) -> DataFrame:
-    """One row per prediction key: the latest written (ties: greatest prediction)."""
-    latest = F.max(F.struct("written_at", "prediction")).alias("_w")
-    return fp.groupBy(*KEY).agg(latest).select(
-        *KEY, F.col("_w.prediction").alias("prediction"), F.col("_w.written_at").alias("written_at")
+    """One row per prediction key: the latest written (ties: greatest prediction).
+
+    One shuffle by key serves both steps, and maxima of numbers need no sort.
+    """
+    return (
+        fp.repartition(*KEY)
+        .groupBy(*KEY, "written_at")
+        .agg(F.max("prediction").alias("prediction"))
+        .groupBy(*KEY)
+        .agg(F.max_by("prediction", "written_at").alias("prediction"), F.max("written_at").alias("written_at"))
     )
 
 

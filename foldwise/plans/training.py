@@ -93,6 +93,28 @@ def test_feature_rows(t: Tables) -> DataFrame:
     return t.phone_test.dropDuplicates()
 
 
+def fold_frames(t: Tables, k: int, sample_fraction: float | None, fraction: float = 0.2) -> list[tuple]:
+    """Per fold: training inputs with masked copies, labelled validation inputs, and their numeric and text columns."""
+    labels = t.labels()
+    if sample_fraction is not None:
+        labels = stratified_sample(labels, sample_fraction, SEED)
+    folds = stratified_folds(labels, k, (SEED,)).select(spec.ID, F.col("fold").alias(ROW_FOLD))
+    numeric, cats = recipe_columns()
+    kept = materialize(t.kept_train().join(folds, spec.ID))
+    train_all = masked_training_features(t, k, None, None, kept=kept, fraction=fraction, seed=SEED)
+    originals = F.col("copy_id").isNull()
+    train_all = materialize(train_all)
+    flags = holdout_flags(
+        train_all.filter(originals).select("fold", spec.ID, F.col(spec.LABEL).cast("int").alias(spec.LABEL)), 0.1, SEED
+    ).select("fold", spec.ID, "holdout")
+    train_all = train_all.join(flags, ["fold", spec.ID], "left").withColumn("holdout", F.coalesce("holdout", F.lit(False)))
+    y = F.col(spec.LABEL).cast("double").alias("y")
+    train = materialize(lrn.tree_inputs(train_all, numeric, cats, ["fold", y, "holdout", "weight"]))
+    features = fx.build_features(kept.select(spec.ID, spec.LABEL, ROW_FOLD, *spec.RAW_COLUMNS), keep=(spec.LABEL, ROW_FOLD))
+    valid = materialize(lrn.tree_inputs(features, numeric, cats, [ROW_FOLD, y]))
+    return [(train.filter(F.col("fold") == f), valid.filter(F.col(ROW_FOLD) == f), numeric, cats) for f in range(k)]
+
+
 def oof_training(
     t: Tables,
     k: int = N_FOLDS,

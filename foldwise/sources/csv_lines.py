@@ -61,10 +61,14 @@ def na_to_null(field: Column) -> Column:
     return F.when(~field.isin(spec.NA_TOKENS), field)
 
 
+#: Decimal numbers and infinities; a cast alone would also take type suffixes such as 18d.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?|\.[0-9]+([eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
+
+
 def parse_double(field: Column) -> tuple[Column, Column]:
-    """(value, ok): NA tokens give NULL and are fine; other text must cast to a double."""
+    """(value, ok): NA tokens give NULL and are fine; other text must be a number."""
     v = na_to_null(field)
-    d = v.try_cast("double")
+    d = F.when(v.rlike(_NUMBER), v.try_cast("double"))
     return d, v.isNull() | d.isNotNull()
 
 

@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.metrics import auc_by_group
-from foldwise.operators.predictions import KEY
+from foldwise.operators.predictions import latest_predictions
 from foldwise.session import materialize
 from foldwise.sources import csv_lines
 
@@ -44,13 +44,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
 
 
 def _touched(store: DataFrame, batch: DataFrame, partitions: list[str]) -> DataFrame:
@@ -58,14 +53,6 @@ def _touched(store: DataFrame, batch: DataFrame, partitions: list[str]) -> DataF
     return store.join(keys, partitions, "left_semi")
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per prediction key: greatest written_at, then greatest prediction (NaN greatest)."""
-    best = F.max(F.struct("written_at", "prediction")).alias("_w")
-    return rows.groupBy(*KEY).agg(best).select(
-        *KEY, F.col("_w.prediction").alias("prediction"), F.col("_w.written_at").alias("written_at")
-    )
-
-
 def merge_predictions(batch: DataFrame, store_path: str) -> DataFrame:
     """Merge one batch of prediction rows into the store; returns the merged touched partitions."""
     spark = batch.sparkSession
@@ -73,7 +60,7 @@ def merge_predictions(batch: DataFrame, store_path: str) -> DataFrame:
     if _exists(spark, store_path):
         current = spark.read.schema(PREDICTION_SCHEMA).parquet(store_path)
         rows = rows.unionByName(_touched(current, rows, PARTITIONS).select(*rows.columns))
-    merged = materialize(latest_per_key(rows))
+    merged = materialize(latest_predictions(rows))
     _overwrite_partitions(merged, store_path, PARTITIONS)
     return merged
 
@@ -140,7 +127,10 @@ def merge_lines(batch: DataFrame, lines_path: str, rows_path: str, quarantine_pa
     rows, quarantine = csv_lines.scan_lines(merged.drop("file_key"))
     key = F.sha2(F.col("path"), 256)
     _overwrite_partitions(rows.withColumn("file_key", key), rows_path, ["file_key"])
-    _overwrite_partitions(quarantine.withColumn("file_key", key), quarantine_path, ["file_key"])
+    # An empty row per file makes the write replace the lines of a file that has none left.
+    touched = merged.select("file_key").distinct()
+    quarantine = quarantine.withColumn("file_key", key).unionByName(touched, allowMissingColumns=True)
+    _overwrite_partitions(quarantine, quarantine_path, ["file_key"])
 
 
 def start_landing_ingest(
@@ -172,4 +162,6 @@ def read_landing_rows(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def read_landing_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(store_dir, "quarantine")).select("path", "line_no", "line", "reason")
+    return spark.read.parquet(os.path.join(store_dir, "quarantine")).where("path is not null").select(
+        "path", "line_no", "line", "reason"
+    )
