@@ -2,8 +2,11 @@
 
 A first permutation scatters a text's shingles over a circle; a second one,
 shifted by one place for each signature coordinate, ranks them. Two
-permutations thus give every coordinate. Bands of the signature propose pairs,
-and each pair is confirmed on the full shingle sets.
+permutations thus give every coordinate. Bands of the signature form buckets.
+A bucket's members are first compared with a few hubs, which gathers most
+groups at a cost in proportion to their size. Members of a bucket that are then
+still in different groups are compared with each other, in blocks. All
+comparisons use the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ CIRCLE_BITS = 18
 BANDS = 32
 BAND_ROWS = 4
 
+#: Shingles on either side of a comparison of many documents with many.
+BLOCK_SHINGLES = 1 << 17
+
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
@@ -113,20 +119,24 @@ def shared_items(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (doc_id, hub) of different texts that share a band.
-
-    A band's bucket proposes its members against three hubs rather than against
-    each other: the member that meets most others over all its bands, and two
-    that are the same for many buckets. A group of copies thus gives pairs in
-    proportion to its size, and members of a group are closest to its centre.
-    """
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """doc_id, bucket and its size for every bucket of several documents."""
     rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    rows = saved(rows.join(sizes, "bucket"))
-    met = rows.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    return saved(rows.join(sizes, "bucket"))
+
+
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (doc_id, hub) of different texts that share a bucket.
+
+    The hubs of a bucket are the member that meets most others over all its
+    bands, and two that are the same for many buckets. A group of copies thus
+    gives pairs in proportion to its size, and members of a group are closest
+    to its centre.
+    """
+    met = buckets.groupBy("doc_id").agg(F.sum("size").alias("met"))
     hubs = (
-        rows.join(met, "doc_id")
+        buckets.join(met, "doc_id")
         .groupBy("bucket")
         .agg(
             F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"),
@@ -136,13 +146,102 @@ def _candidates(sketches: DataFrame) -> DataFrame:
         .select("bucket", F.explode(F.array_distinct(F.array("centre", "second", "third"))).alias("hub"))
     )
     return (
-        rows.join(hubs, "bucket")
+        buckets.join(hubs, "bucket")
         .where("doc_id != hub")
         .select(F.least("doc_id", "hub").alias("doc_id"), F.greatest("doc_id", "hub").alias("hub"))
         .distinct()
     )
 
 
+def _overlaps(sets: list[np.ndarray], n_left: int) -> np.ndarray:
+    """Sizes of the intersections of each of the first `n_left` sets with each of the others."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    owner, item = owner[shared[item]], (np.cumsum(shared) - 1)[item[shared[item]]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    total = np.zeros((n_left, len(sets) - n_left), dtype=np.int64)
+    for low in range(0, int(shared.sum()), 4096):
+        at = slice(*np.searchsorted(item, (low, low + 4096)))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owner[at], item[at] - low] = 1
+        total += (holds[:n_left] @ holds[n_left:].T).astype(np.int64)
+    return total
+
+
+def _joined_groups(percent: int):
+    """Links (group, other) between the groups of two blocks, no more than there are groups."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        side, group = np.asarray(block.column("block")), np.asarray(block.column("group"))
+        left, right = np.flatnonzero(side == side.min()), np.flatnonzero(side == side.max())
+        links: list[tuple[int, int]] = []
+        if len(np.unique(group)) > 1:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            shared = _overlaps([sets[i] for i in (*left, *right)], len(left))
+            alike = 100 * shared >= percent * (sizes[left][:, None] + sizes[right][None, :] - shared)
+            a, b = np.nonzero(alike & (group[left][:, None] != group[right][None, :]))
+            names, ends = np.unique(np.concatenate((group[left][a], group[right][b])), return_inverse=True)
+            a, b = ends[: len(a)], ends[len(a) :]
+            least = np.arange(len(names))
+            while (least[a] != least[b]).any():
+                low = np.minimum(least[a], least[b])
+                np.minimum.at(least, a, low)
+                np.minimum.at(least, b, low)
+            links = [(int(x), int(y)) for x, y in zip(names, names[least]) if x != y]
+        return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["group", "other"])
+
+    return run
+
+
+def _remaining_links(buckets: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (group, other) between groups whose members share a bucket.
+
+    `found` has the groups so far. Documents that are tied by such buckets form
+    a region. Its largest group needs no comparison within itself, so only the
+    other documents are compared with all.
+    """
+    grouped = buckets.join(found, buckets.doc_id == found.node, "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")
+    )
+    mixed = (
+        grouped.groupBy("bucket")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("doc_id").alias("first"))
+        .where("low < high")
+        .select("bucket", "first")
+    )
+    tied = saved(grouped.join(mixed, "bucket").select("doc_id", "group", "first").distinct())
+    regions = connected_components(tied, "doc_id", "first").toDF("doc_id", "region")
+    open_docs = saved(
+        tied.select("doc_id", "group").distinct().join(regions, "doc_id").join(sets.select("doc_id", "n_shingles"), "doc_id")
+    )
+    weights = open_docs.groupBy("region", "group").agg(F.sum("n_shingles").alias("weight"))
+    weights = weights.groupBy("region").agg(
+        F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight")
+    )
+    blocks = weights.select(
+        "region",
+        F.col("main.group").alias("main"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("n_rest"),
+        F.ceil(F.col("main.weight") / BLOCK_SHINGLES).alias("n_main"),
+    )
+    in_main, draw = F.col("group") == F.col("main"), F.xxhash64("doc_id")
+    placed = (
+        open_docs.join(blocks, "region")
+        .withColumn("block", F.when(in_main, F.col("n_rest") + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, "n_rest")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_rest") + F.when(in_main, 0).otherwise(F.col("n_main")) - 1)))
+        .select("doc_id", "region", "group", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return (
+        placed.join(sets.select("doc_id", "shingles"), "doc_id")
+        .groupBy("region", "low", "high")
+        .applyInArrow(_joined_groups(percent), "group long, other long")
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` % or more.
 
@@ -159,7 +258,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = saved(usable.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id").distinct())
     firsts = members.where("doc_id = class_id").select("doc_id")
     different = usable.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = saved(_candidates(different.select("doc_id", "bands")))
+    buckets = _buckets(different.select("doc_id", "bands"))
+    pairs = saved(_hub_pairs(buckets))
     wanted = bloom_filter(pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct())
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -175,8 +275,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .where(f"100 * shared >= {int(percent)} * (n_shingles + n_hub - shared)")
     )
     found = connected_components(links, "doc_id", "hub")
-    component = members.join(found, members.class_id == found.node, "left").select(
-        "doc_id", F.coalesce("component", "class_id").alias("component_id")
+    joined = connected_components(_remaining_links(buckets, found, sets, int(percent)), "group", "other").toDF("group", "joined")
+    component = (
+        members.join(found, members.class_id == found.node, "left")
+        .select("doc_id", F.coalesce("component", "class_id").alias("group"))
+        .join(joined, "group", "left")
+        .select("doc_id", F.coalesce("joined", "group").alias("component_id"))
     )
     return (
         sketches.select("doc_id", "n_shingles")

@@ -53,6 +53,22 @@ def test_documents_match_brute_force(frame):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_large_group_of_changed_copies_matches_brute_force(frame):
+    rng = random.Random(3)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(304)]
+    copies = []
+    for _ in range(700):
+        copy = list(words)
+        for at in rng.sample(range(len(copy)), 5):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        copies.append(copy)
+    sets = [{hash(tuple(copy[i : i + 5])) for i in range(len(copy) - 4)} for copy in copies]
+    shared = ((i, j, len(sets[i] & sets[j])) for i in range(len(sets)) for j in range(i))
+    linked = [(i, j) for i, j, n in shared if 100 * n >= 80 * (len(sets[i]) + len(sets[j]) - n)]
+    rows = near_duplicates(frame([(i, " ".join(x)) for i, x in enumerate(copies)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == smallest_reachable(range(len(sets)), linked)
+
+
 def test_dropping_keeps_columns_null_ids_and_one_repeated_row(frame):
     rows = [(2, "a b c d e f", "x"), (1, "A b c d e f", "y"), (3, "other words", None), (3, "other words", None), (None, "a b c d e f", "z")]
     kept = drop_near_duplicates(frame(rows, "doc_id long, text string, kept string"))
