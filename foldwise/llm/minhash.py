@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,6 @@ from foldwise.llm.workers import map_arrow
 from foldwise.llm.words import NOT_SPACE, mix, shingles, split_words, text_slices
 from foldwise.sources.tables import read_table
 
-CIRCLE_BITS = 18
 BANDS = 32
 BAND_ROWS = 4
 
@@ -39,21 +37,16 @@ BLOCK_SHINGLES = 1 << 17
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 
 
-@lru_cache(maxsize=1)
-def _ranks(coordinates: int) -> np.ndarray:
-    """Row p holds the ranks of place p under all shifts of the second permutation."""
-    ranks = np.random.default_rng(2).permutation(1 << CIRCLE_BITS).astype(np.int32)
-    around = np.concatenate((ranks[-coordinates + 1 :], ranks))
-    return np.lib.stride_tricks.sliding_window_view(around, coordinates)
-
-
 def signature(items: np.ndarray, coordinates: int = BANDS * BAND_ROWS) -> np.ndarray:
-    """Circulant MinHash of one set of 64-bit items."""
-    places = (mix(items ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(64 - CIRCLE_BITS)).astype(np.int64)
-    ranks = _ranks(coordinates)
-    least = ranks[places[:2048]].min(axis=0)
-    for at in range(2048, len(places), 2048):
-        least = np.minimum(least, ranks[places[at : at + 2048]].min(axis=0))
+    """Circulant MinHash of one set of 64-bit items.
+
+    The circle has 2**64 places, so sets of any size leave it almost empty.
+    """
+    places = mix(items ^ np.uint64(0x5851F42D4C957F2D))
+    shifts = np.arange(coordinates, dtype=np.uint64)
+    least = np.full(coordinates, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for at in range(0, len(places), 256):
+        least = np.minimum(least, mix(places[at : at + 256, None] + shifts).min(axis=0))
     return least
 
 
@@ -63,7 +56,7 @@ def _band_keys(sign: np.ndarray) -> np.ndarray:
     The pairs split a large group of copies into small buckets of its most
     similar members, whose hubs are near enough to link those at the group's edge.
     """
-    rows = sign.astype(np.uint64).reshape(BANDS, BAND_ROWS)
+    rows = sign.reshape(BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for j in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, j])

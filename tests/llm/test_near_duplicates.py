@@ -4,7 +4,7 @@ import numpy as np
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.embedding_dedup import embedding_groups
-from foldwise.llm.minhash import drop_near_duplicates, near_duplicates
+from foldwise.llm.minhash import drop_near_duplicates, near_duplicates, signature
 
 
 def smallest_reachable(ids, linked):
@@ -69,6 +69,13 @@ def test_large_group_of_changed_copies_matches_brute_force(frame):
     assert {r.doc_id: r.component_id for r in rows} == smallest_reachable(range(len(sets)), linked)
 
 
+def test_very_large_unrelated_sets_have_different_signatures():
+    rng = np.random.default_rng(4)
+    left, right = (rng.integers(0, 1 << 63, 10**6).astype(np.uint64) for _ in range(2))
+    assert (signature(left) == signature(right)).mean() < 0.05
+    assert (signature(left) == signature(np.concatenate((left, right[:50_000])))).mean() > 0.8
+
+
 def test_dropping_keeps_columns_null_ids_and_one_repeated_row(frame):
     rows = [(2, "a b c d e f", "x"), (1, "A b c d e f", "y"), (3, "other words", None), (3, "other words", None), (None, "a b c d e f", "z")]
     kept = drop_near_duplicates(frame(rows, "doc_id long, text string, kept string"))
