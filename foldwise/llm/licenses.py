@@ -70,12 +70,12 @@ SHAPES = [
     (1, 0.5, r"(?:N)"),
 ]
 
+_NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Texts without any of these hold no license statement that a rule could find.
 _GATE = (
-    r"licen[cs]|gnu|gpl|apache|public.domain|rights|creative|cc0|mozilla|bsd"
-    r"|cc[\x00-\x2f\x3a-\x60\x7b-\x7f]+by|(?<![0-9a-z])mit(?![0-9a-z])"
+    rf"licen[cs]|gnu|gpl|apache|public{_NOT_WORD}domain|rights|creative|cc0|mozilla|bsd"
+    rf"|cc{_NOT_WORD}by|(?<![0-9a-z])mit(?![0-9a-z])"
 )
-_NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signature_rules() -> list[tuple[str, int, float, str, str]]:
