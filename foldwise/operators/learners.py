@@ -7,23 +7,27 @@ get fold-local codes from StringIndexer (sorted levels, one extra code for
 unseen levels) or target statistics from TargetEncoder, and early stopping
 uses an inner holdout through GBTClassifier's validation indicator.
 
-Ridge: X'X and X'y for every group (fold, field) come from one grouped
-aggregation with map-side partial sums; only the small per-group systems
-reach the driver, where numpy solves them. Predictions are then plain
+Ridge: X'X and X'y for every group (fold, field) come from one pass with a
+matrix of sums per task; only the small per-group systems reach the driver,
+where numpy solves them. Predictions are then plain
 column arithmetic with the coefficients as literals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import fill_categorical, finite_or_null
+from foldwise.functions.columns import cat_missing, fill_categorical, finite_or_null
 
 SENTINEL = -1.0e9
 
@@ -95,56 +99,76 @@ def score(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataF
     return positive_probability(model.transform(df), out)
 
 
+def gram_sums(rows: DataFrame, groups: list[str], columns: list[str]) -> dict[tuple, np.ndarray]:
+    """{group key: X'X} of numeric columns. Each task adds up one matrix per group; the few matrices are then merged."""
+    size = len(columns)
+    types = dict(rows.select(*groups).dtypes)
+    schema = ", ".join(f"`{g}` {types[g]}" for g in groups) + ", gram array<double>"
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+        for frame in batches:
+            values = frame[columns].to_numpy(dtype=float)
+            for key, own in frame.groupby(groups).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                part = values[own]
+                sums[key] = sums.get(key, 0.0) + part.T @ part
+        yield pd.DataFrame([[*key, total.ravel()] for key, total in sums.items()], columns=[*groups, "gram"])
+
+    def merged(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([[*key, np.sum(np.stack(frame["gram"]), axis=0)]], columns=[*groups, "gram"])
+
+    parts = rows.select(*groups, *columns).mapInPandas(partial, schema)
+    found = parts.groupBy(*groups).applyInPandas(merged, schema).collect()
+    return {tuple(r[g] for g in groups): np.reshape(r["gram"], (size, size)) for r in found}
+
+
 def ridge_systems(rows: DataFrame, groups: list[str], features: list[str], target: str) -> dict:
-    """{group key: (X'X, X'y, n)} with an intercept column first, from one aggregation."""
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    n = len(xs)
-    aggs = []
-    for i in range(n):
-        for j in range(i, n):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"_a{i}_{j}"))
-        aggs.append(F.sum(xs[i] * F.col(target)).alias(f"_b{i}"))
-    aggs.append(F.count(F.lit(1)).alias("_n"))
-    out = {}
-    for r in rows.groupBy(*groups).agg(*aggs).collect():
-        a = np.zeros((n, n))
-        b = np.zeros(n)
-        for i in range(n):
-            for j in range(i, n):
-                a[i, j] = a[j, i] = r[f"_a{i}_{j}"] or 0.0
-            b[i] = r[f"_b{i}"] or 0.0
-        out[tuple(r[g] for g in groups)] = (a, b, r["_n"])
-    return out
-
-
-def solve_ridge(systems: dict, l2: float = 1.0) -> dict:
-    """{group key: coefficients} with the intercept unpenalised."""
-    coefs = {}
-    for key, (a, b, n) in systems.items():
-        reg = np.eye(len(b)) * l2
-        reg[0, 0] = 0.0
-        coefs[key] = np.linalg.lstsq(a + reg, b, rcond=None)[0]
-    return coefs
-
-
-def linear_expression(coef, features: list[str]) -> Column:
-    expr = F.lit(float(coef[0]))
-    for w, f in zip(coef[1:], features):
-        expr = expr + F.lit(float(w)) * F.col(f).cast("double")
-    return expr
+    """{group key: (X'X, X'y, y'y, n)} with an intercept column first, from one pass over the rows."""
+    columns = [F.lit(1.0).alias("_x0"), *(F.col(f).cast("double").alias(f"_x{i + 1}") for i, f in enumerate(features))]
+    names = [f"_x{i}" for i in range(len(columns))] + ["_y"]
+    grams = gram_sums(rows.select(*groups, *columns, F.col(target).cast("double").alias("_y")), groups, names)
+    return {key: (g[:-1, :-1], g[:-1, -1], g[-1, -1], g[0, 0]) for key, g in grams.items()}
+
+
+def solve_ridge(system: tuple, l2: float = 1.0) -> np.ndarray:
+    """Coefficients of one system, with the intercept unpenalised."""
+    a, b = system[:2]
+    penalty = np.eye(len(b)) * l2
+    penalty[0, 0] = 0.0
+    return np.linalg.lstsq(a + penalty, b, rcond=None)[0]
+
+
+def mean_squared_error(system: tuple, coef: np.ndarray) -> float:
+    """The error of coefficients on the rows behind a system's sums."""
+    a, b, yy, n = system
+    return float(max(yy - 2 * coef @ b + coef @ a @ coef, 0.0) / n)
+
+
+def solve_on_path(fit: tuple, holdout: tuple | None, penalties: Sequence[float]) -> tuple[np.ndarray, float]:
+    """Coefficients from the rows in `fit` with the penalty that does best on those in `holdout`, and that penalty.
+
+    A strong penalty stands for a short training. Everything follows from
+    sums, so the path costs no further pass over the rows. Equal errors go to
+    the stronger penalty; without held-out rows the first one is taken.
+    """
+    if holdout is None:
+        return solve_ridge(fit, penalties[0]), penalties[0]
+    path = [(solve_ridge(fit, l2), l2) for l2 in sorted(penalties, reverse=True)]
+    return min(path, key=lambda step: mean_squared_error(holdout, step[0]))
 
 
 def grouped_linear(coefs: dict, groups: list[str], features: list[str]) -> Column:
-    """CASE over group keys choosing that group's linear expression (few groups)."""
-    expr = None
+    """The linear combination of `features` with the coefficients of the row's group, intercept first; NULL for other groups.
+
+    Coefficients are array literals, so the expression stays short however many features there are.
+    """
+    weights = F.lit(None).cast("array<double>")
     for key, coef in coefs.items():
-        cond = None
-        for g, v in zip(groups, key):
-            c = F.col(g) == F.lit(v)
-            cond = c if cond is None else cond & c
-        lin = linear_expression(coef, features)
-        expr = F.when(cond, lin) if expr is None else expr.when(cond, lin)
-    return expr if expr is not None else F.lit(None).cast("double")
+        own = reduce(Column.__and__, [F.col(g) == F.lit(v) for g, v in zip(groups, key)])
+        weights = F.when(own, F.array(*[F.lit(float(w)) for w in coef])).otherwise(weights)
+    terms = F.zip_with(F.array(F.lit(1.0), *[F.col(f).cast("double") for f in features]), weights, lambda x, w: x * w)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def standardized_inputs(df: DataFrame, stats: DataFrame, columns: list[str], hidden: Column | None = None) -> DataFrame:
@@ -169,24 +193,31 @@ def standardized_inputs(df: DataFrame, stats: DataFrame, columns: list[str], hid
     return out.drop(*[f"_s_{c}" for c in columns])
 
 
-CATEGORY_LEVELS = {
-    "gender": ["Female", "Male", "Other"],
-    "stress_level": ["Low", "Medium", "High"],
-    "academic_work_impact": ["Yes", "No"],
-}
+def _level(c: str) -> Column:
+    return F.lower(F.trim(F.col(c)))
+
+
+def category_levels(rows: DataFrame, columns: list[str], most: int = 20) -> dict[str, list[str]]:
+    """The most frequent levels of each text column, whatever their case and outer white space."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.when(~cat_missing(c), _level(c)).alias("level")) for c in columns]))
+    counts = rows.select(pairs.alias("p")).select("p.*").filter("level IS NOT NULL").groupBy("name", "level").count()
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "level"))
+    found = counts.withColumn("place", place).filter(F.col("place") <= most).orderBy("name", "place").collect()
+    return {c: [r.level for r in found if r.name == c] for c in columns}
+
+
+def indicator_names(levels: dict[str, list[str]]) -> list[str]:
+    return [f"is_{c}_{i}" for c, own in levels.items() for i in range(len(own) + 1)]
 
 
-def category_indicators(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One 0/1 column per level of each categorical, whatever its case and outer white space."""
-    cols = []
-    out = df
-    for c, levels in CATEGORY_LEVELS.items():
-        for lv in levels:
-            name = f"is_{c}_{lv}"
-            out = out.withColumn(name, (F.lower(F.trim(F.col(c))) == F.lit(lv.lower())).cast("double"))
-            out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
-            cols.append(name)
-    return out, cols
+def category_indicators(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """One 0/1 column per level, and one for all levels of a column that are not listed."""
+    found = {}
+    for c, own in levels.items():
+        for i, level in enumerate(own):
+            found[f"is_{c}_{i}"] = _level(c) == level
+        found[f"is_{c}_{len(own)}"] = ~cat_missing(c) & ~_level(c).isin(own)
+    return df.withColumns({name: F.coalesce(test.cast("double"), F.lit(0.0)) for name, test in found.items()})
 
 
 __all__ = [
@@ -198,4 +229,5 @@ __all__ = [
     "grouped_linear",
     "standardized_inputs",
     "category_indicators",
+    "category_levels",
 ]

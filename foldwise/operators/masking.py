@@ -12,6 +12,8 @@ Weighted choices use a small cumulative-probability table per fold (at most
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,19 @@ def random_subset(candidates: Column, k: Column, seed: int, tag: str, row_key: C
     return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["i"])
 
 
+def balanced_subset(candidates: Column, k: Column, times: Callable[[Column], Column], seed: int, tag: str, row_key: Column) -> Column:
+    """k elements of an int array, drawn one after the other with weights 1 / (1 + times(element)).
+
+    Waiting times with these weights as rates come in the order of such draws.
+    """
+
+    def waiting(i: Column) -> Column:
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(tag), row_key, i), 11) + F.lit(0.5)) / F.lit(float(2**53))
+        return F.struct((-F.log(chance) * (times(i) + 1)).alias("wait"), i.alias("i"))
+
+    return F.array_sort(F.transform(F.slice(F.array_sort(F.transform(candidates, waiting)), 1, k), lambda s: s["i"]))
+
+
 def hidden_string(hidden: Column) -> Column:
     """5-character string with '1' at the hidden field positions (0-based ints)."""
     return F.concat(*[F.when(F.array_contains(hidden, F.lit(i)), F.lit("1")).otherwise(F.lit("0")) for i in range(N_CORE)])

@@ -8,11 +8,14 @@ never copied k - 1 times except where rows themselves are the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise import spec
 from foldwise.functions import features as fx
+from foldwise.functions.columns import draw, uniform
 from foldwise.operators import masking as mk
 from foldwise.operators.encoders import ROW_FOLD, train_folds
 from foldwise.operators.ranking import long_bucket, row_rank
@@ -125,33 +128,31 @@ def apply_pattern_mask(spark: SparkSession, data_dir: str, pattern: str = "10101
     return masked_feature_rows(complete, F.lit(pattern), [spec.ID, spec.LABEL])
 
 
+def _copies_with_patterns(
+    t: Tables, k: int, fraction: float, seed: int, rows: DataFrame, sources: str
+) -> tuple[DataFrame, F.Column]:
+    """(fold, copy_id, pattern) for round(fraction * n) copies per fold, and the copies' random key.
+
+    Patterns follow the shift weights of those with a donor by the count named `sources`.
+    """
+    train = rows.groupBy(ROW_FOLD).agg(F.count(F.lit(1)).alias("_n")).withColumn("fold", F.explode(train_folds(k)))
+    sizes = [(r.fold, round_half_even(fraction * r.n)) for r in train.groupBy("fold").agg(F.sum("_n").alias("n")).collect()]
+    copies = t.spark.createDataFrame(sizes, "fold int, _n long").filter("_n > 0").select(
+        "fold", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("copy_id")
+    )
+    weights = shift_weights(t, k, rows).join(sources_table(t, k, rows), ["fold", "pattern"]).filter(F.col(sources) > 0)
+    cum = mk.cumulative(weights.select("fold", "pattern", "probability"), ["fold"])
+    key = F.concat_ws(":", F.col("fold").cast("string"), F.col("copy_id").cast("string"))
+    return mk.pick_by_probability(copies, cum, ["fold"], mk.uniform(seed, "augment:pattern", key)), key
+
+
 def copies_table(
     t: Tables, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED, kept: DataFrame | None = None
 ) -> DataFrame:
     """(fold, copy_id, source_id, pattern, addicted_label) for round(fraction * n) copies per fold."""
-    spark = t.spark
     rows = _kept(t, kept)
     kept_p = rows.select(spec.ID, spec.LABEL, ROW_FOLD, mk.core_pattern().alias("_p"))
-    n_per_fold = {
-        r["fold"]: r["n"]
-        for r in kept_p.withColumn("fold", F.explode(train_folds(k))).groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    weights = shift_weights(t, k, rows).join(sources_table(t, k, rows), ["fold", "pattern"]).filter(F.col("complete_sources") > 0)
-    tot = weights.groupBy("fold").agg(F.sum("probability").alias("_t"))
-    weights = weights.join(tot, "fold").withColumn("probability", F.col("probability") / F.col("_t"))
-    cum = mk.cumulative(weights.select("fold", "pattern", "probability"), ["fold"])
-    parts = []
-    for f in range(k):
-        n_copies = round_half_even(fraction * n_per_fold.get(f, 0))
-        if n_copies > 0:
-            parts.append(spark.range(n_copies).select(F.lit(f).alias("fold"), F.col("id").alias("copy_id")))
-    if not parts:
-        return spark.createDataFrame([], "fold int, copy_id bigint, source_id bigint, pattern string, addicted_label int")
-    copies = parts[0]
-    for p in parts[1:]:
-        copies = copies.unionByName(p)
-    key = F.concat_ws(":", F.col("fold").cast("string"), F.col("copy_id").cast("string"))
-    copies = mk.pick_by_probability(copies, cum, ["fold"], mk.uniform(seed, "augment:pattern", key))
+    copies, key = _copies_with_patterns(t, k, fraction, seed, rows, "complete_sources")
     donors = kept_p.filter(F.col("_p") == mk.COMPLETE).withColumn("fold", F.explode(train_folds(k)))
     donors = mk.index_rows(donors.select("fold", spec.ID, spec.LABEL), ["fold"], seed, "augment:donor")
     m = donors.groupBy("fold").agg(F.count(F.lit(1)).alias("_m"))
@@ -165,6 +166,42 @@ def copies_table(
     )
 
 
+def compatible_copies(
+    t: Tables, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED, kept: DataFrame | None = None
+) -> DataFrame:
+    """As `copies_table`, with each copy's source drawn from all rows that observe what its pattern keeps.
+
+    Rows are numbered once within their own fold and pattern. A copy draws a
+    number below the sum of all fitting (fold, pattern) cells; the cell it
+    falls in and the place there name one row, so that no row is copied to
+    the folds it trains or joined to the patterns it could serve.
+    """
+    rows = _kept(t, kept).select(spec.ID, spec.LABEL, ROW_FOLD, mk.core_pattern().alias("_source"))
+    copies, key = _copies_with_patterns(t, k, fraction, seed, _kept(t, kept), "compatible_sources")
+    counts = rows.groupBy(ROW_FOLD, "_source").agg(F.count(F.lit(1)).alias("_c"))
+    wanted = shift_weights(t, k, _kept(t, kept)).select("fold", "pattern")
+    bits = mk.pattern_bits(F.col("pattern"))
+    cells = wanted.join(counts, mk.pattern_bits(F.col("_source")).bitwiseAND(bits) == bits).filter(F.col("fold") != F.col(ROW_FOLD))
+    before = Window.partitionBy("fold", "pattern").orderBy(ROW_FOLD, "_source").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("_low", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    # At most one cell per fold and pattern for each fold and pattern: a table of fixed small size.
+    cells = cells.groupBy("fold", "pattern").agg(
+        F.sort_array(F.collect_list(F.struct("_low", ROW_FOLD, "_source"))).alias("_cells"), F.sum("_c").alias("_total")
+    )
+    drawn = copies.join(F.broadcast(cells), ["fold", "pattern"]).withColumn(
+        "_at", F.floor(mk.uniform(seed, "augment:source", key) * F.col("_total"))
+    )
+    drawn = drawn.withColumn("_cell", F.element_at(F.filter("_cells", lambda c: c["_low"] <= F.col("_at")), -1))
+    drawn = drawn.select(
+        "fold", "copy_id", "pattern", F.col(f"_cell.{ROW_FOLD}"), "_cell._source", (F.col("_at") - F.col("_cell._low")).alias("_idx")
+    )
+    numbered = mk.index_rows(rows, [ROW_FOLD, "_source"], seed, "augment:donor")
+    return drawn.join(numbered, [ROW_FOLD, "_source", "_idx"]).select(
+        F.col("fold").cast("int").alias("fold"), "copy_id", F.col(spec.ID).alias("source_id"), "pattern",
+        F.col(spec.LABEL).cast("int").alias(spec.LABEL),
+    )
+
+
 def augment_fold(spark: SparkSession, data_dir: str, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Per fold, round(0.2 n) masked copies of complete training rows with test-like patterns."""
     return copies_table(Tables(spark, data_dir), k, fraction, seed)
@@ -221,6 +258,25 @@ def masked_fold_training_set(spark: SparkSession, data_dir: str, k: int = N_FOLD
     return masked_training_features(Tables(spark, data_dir), k)
 
 
+def compatible_training_set(spark: SparkSession, data_dir: str, k: int = N_FOLDS, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Per fold, originals and masked copies of every compatible row, in the columns of the best recipe.
+
+    `source_pattern` tells which core5 fields the respondent answered before any were masked.
+    """
+    t = Tables(spark, data_dir)
+    rows = _kept(t, None)
+    originals = rows.withColumn("fold", F.explode(train_folds(k))).select(
+        F.col("fold").cast("int").alias("fold"), spec.ID, F.lit(None).cast("long").alias("copy_id"), F.lit(None).cast("string").alias("pattern")
+    )
+    copies = compatible_copies(t, k, fraction, seed).select("fold", F.col("source_id").alias(spec.ID), "copy_id", "pattern")
+    raw = rows.select(spec.ID, F.col(spec.LABEL).cast("int").alias(spec.LABEL), mk.core_pattern().alias("source_pattern"), *spec.RAW_COLUMNS)
+    joined = originals.unionByName(copies).join(raw, spec.ID)
+    masked = mk.apply_mask(F.coalesce("pattern", F.lit(mk.COMPLETE)))
+    keep = ["fold", spec.ID, "copy_id", "source_pattern", "pattern", spec.LABEL]
+    hidden = joined.select(*keep, *[masked.get(c, F.col(c)).alias(c) for c in spec.RAW_COLUMNS])
+    return fx.build_features(hidden, spec.BEST_RECIPE_GROUPS, spec.BEST_RECIPE_EXCLUDE, keep=tuple(keep))
+
+
 def test_pattern_distribution(t: Tables, min_missing: int = 1, max_missing: int = 3) -> DataFrame:
     test = t.phone_test.select(mk.core_pattern().alias("pattern"))
     z = mk.zeros(F.col("pattern"))
@@ -262,6 +318,11 @@ def mask_bank(
     rows = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     key = F.concat_ws(":", F.col("fold").cast("string"), F.col("repeat").cast("string"), F.col(spec.ID).cast("string"))
     bank = mk.draw_hidden(rows, dist, seed, "bank", key).select("fold", "repeat", spec.ID, "_obs", "hidden")
+    return _top_up(bank, seed, min_cells)
+
+
+def _top_up(bank: DataFrame, seed: int, min_cells: int) -> DataFrame:
+    """Hide further observed cells in repeat 0 of each fold until every field is hidden `min_cells` times or runs out."""
     first = bank.filter(F.col("repeat") == 0)
     hidden_counts = first.select("fold", F.explode("hidden").alias("field")).groupBy("fold", "field").agg(
         F.count(F.lit(1)).alias("_h")
@@ -281,7 +342,60 @@ def mask_bank(
     extra = extra.withColumn("repeat", F.lit(0))
     out = bank.join(extra, ["fold", "repeat", spec.ID], "left")
     hidden = F.array_sort(F.array_union("hidden", F.coalesce(F.col("_extra"), F.array().cast("array<int>"))))
-    return out.select("fold", "repeat", spec.ID, hidden.alias("hidden"))
+    return out.withColumn("hidden", hidden).drop("_obs", "_extra")
+
+
+def inner_holdout(rows: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
+    """(fold, id) of max(1, round(fraction * n)) rows of each fold's `rows` (fold, id), whatever their label."""
+    sizes = [(r.fold, max(1, round_half_even(fraction * r["count"]))) for r in rows.groupBy("fold").count().collect()]
+    sizes = F.broadcast(rows.sparkSession.createDataFrame(sizes, "fold int, _size long"))  # one row per fold
+    key = F.concat_ws(":", F.col("fold").cast("string"), F.col(spec.ID).cast("string"))
+    drawn = rows.select("fold", spec.ID, draw(F.lit(seed), "inner-holdout", key).alias("_key"))
+    ranked = row_rank(drawn, ["fold"], ["_key", spec.ID], long_bucket("_key"), "_rank")
+    return ranked.join(sizes, "fold").filter(F.col("_rank") < F.col("_size")).select("fold", spec.ID)
+
+
+def balanced_mask_bank(
+    rows: DataFrame, dist: DataFrame, seed: int = SEED, repeats: int = 3, min_cells: int = 50, balanced_share: float = 0.2
+) -> DataFrame:
+    """(fold, repeat, id, hidden array, balanced) for `rows` (fold, id, core5 fields) with an observed core5 field.
+
+    Most masks follow the patterns of `dist`, cumulated. A share of them is balanced instead:
+    it prefers fields that the fold's earlier repeats hid less often, so the
+    repeats are drawn one after the other, with one count per fold and field
+    between them.
+    """
+    key = F.concat_ws(":", F.col("fold").cast("string"), F.col("repeat").cast("string"), F.col(spec.ID).cast("string"))
+    drawn: list[DataFrame] = []
+    times: dict[tuple[int, int], int] = {}
+    for repeat in range(repeats):
+        masks = mk.draw_hidden(rows.withColumn("repeat", F.lit(repeat)), dist, seed, "holdout", key)
+        known = [F.lit(x) for (fold, field), n in times.items() for x in (fold * mk.N_CORE + field, n)]
+        hidden_before = F.create_map(*known) if known else F.lit(None).cast("map<int,int>")
+        chosen = mk.balanced_subset(
+            F.col("_obs"),
+            F.least(F.lit(1) + F.floor(uniform(seed, "holdout:size", key) * 3).cast("int"), F.size("_obs")),
+            lambda field, before=hidden_before: F.coalesce(F.try_element_at(before, F.col("fold") * mk.N_CORE + field), F.lit(0)),
+            *(seed, "holdout:balanced", key),
+        )
+        masks = masks.withColumn("balanced", uniform(seed, "holdout:kind", key) < balanced_share)
+        masks = masks.withColumn("hidden", F.when(F.col("balanced"), chosen).otherwise(F.col("hidden")))
+        masks = materialize(masks.select("fold", "repeat", spec.ID, "_obs", "hidden", "balanced"))
+        drawn.append(masks)
+        for r in masks.select("fold", F.explode("hidden").alias("field")).groupBy("fold", "field").count().collect():
+            times[r.fold, r.field] = times.get((r.fold, r.field), 0) + r["count"]
+    return _top_up(reduce(DataFrame.unionByName, drawn), seed, min_cells)
+
+
+def holdout_mask_bank(spark: SparkSession, data_dir: str, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+    """Hidden cells of each fold's inner holdout, by which an imputer's training length is chosen."""
+    t = Tables(spark, data_dir)
+    train = _kept(t, None).withColumn("fold", F.explode(train_folds(k))).select(F.col("fold").cast("int").alias("fold"), spec.ID, *spec.CORE5)
+    rows = train.join(inner_holdout(train, 0.1, seed), ["fold", spec.ID])
+    dist = mk.cumulative(test_pattern_distribution(t).select("pattern", "probability"), [])
+    return balanced_mask_bank(rows, dist, seed).select(
+        "fold", "repeat", spec.ID, mk.hidden_string(F.col("hidden")).alias("hidden"), F.size("hidden").alias("n_hidden"), "balanced"
+    )
 
 
 def validation_mask_bank(spark: SparkSession, data_dir: str, k: int = N_FOLDS, seed: int = SEED) -> DataFrame:

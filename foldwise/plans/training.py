@@ -46,10 +46,12 @@ def _fold_training_frame(t: Tables, fold: int, kept: DataFrame, numeric, cats, f
     return lrn.tree_inputs(rows, numeric, cats, [spec.ID, F.col(spec.LABEL).cast("double").alias("y"), "holdout"])
 
 
-def fit_fold_model(t: Tables, fold: int = 0, encoding: str = "ordinal", groups=None, exclude=None, params=None, seed: int = SEED):
-    """Fit a tree model on `fold`'s training part (kept ids of the saved run's folds)."""
+def fit_fold_model(
+    t: Tables, fold: int = 0, encoding: str = "ordinal", groups=None, exclude=None, params=None, seed: int = SEED, kept: DataFrame | None = None
+):
+    """Fit a tree model on `fold`'s training part of `kept` (by default the kept ids with the saved run's folds)."""
     numeric, cats = recipe_columns(groups, exclude)
-    kept = kept_with_folds(t)
+    kept = kept_with_folds(t) if kept is None else kept
     frame = materialize(_fold_training_frame(t, fold, kept, numeric, cats, seed=seed))
     model = lrn.tree_pipeline(numeric, cats, "y", None, "holdout", seed, params, encoding).fit(frame)
     return model, numeric, cats, kept
