@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import finite_or_null
-from foldwise.operators.ranking import double_bucket, running_totals
+from foldwise.operators.ranking import running_totals
 
 ROW_FOLD = "_row_fold"
 
@@ -88,7 +88,7 @@ def value_counts_by_fold(long: DataFrame, k: int, row_fold: str = ROW_FOLD) -> D
 def exact_medians(long: DataFrame, k: int, row_fold: str = ROW_FOLD) -> DataFrame:
     """(fold, column_name, median): mean of the two middle values for even n."""
     counts = value_counts_by_fold(long, k, row_fold)
-    ranked = running_totals(counts, ["fold", "column_name"], ["x"], ["c"], double_bucket("x"))
+    ranked = running_totals(counts, ["fold", "column_name"], ["x"], ["c"])
     n = ranked.groupBy("fold", "column_name").agg(F.sum("c").alias("_n"))
     ranked = ranked.join(n, ["fold", "column_name"])
     lo_pos = F.floor((F.col("_n") + 1) / 2)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import is_finite
-from foldwise.operators.ranking import average_rank, double_bucket, running_totals
+from foldwise.operators.ranking import average_rank, running_totals
 
 
 def auc_by_group(
@@ -21,7 +21,6 @@ def auc_by_group(
     groups: list[str],
     label: str = "y",
     score: str = "score",
-    bits: int = 12,
 ) -> DataFrame:
     """Per group: n_pos, n_neg, auc.
 
@@ -37,7 +36,7 @@ def auc_by_group(
     # Non-finite scores only matter as a reason for a NULL AUC, so they are
     # ordered last; one pass of running totals then feeds a single aggregation.
     order = F.when(is_finite(score), F.col(score)).otherwise(F.lit(float("inf")))
-    ranked = running_totals(per_score.withColumn("_o", order), groups, ["_o"], ["_neg"], double_bucket("_o", bits))
+    ranked = running_totals(per_score.withColumn("_o", order), groups, ["_o"], ["_neg"])
     used = (F.col("_pos") + F.col("_neg")) > 0
     out = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("n_pos"),
@@ -73,9 +72,9 @@ def pearson_checked(x: str, y: str, eps: float = 0.0):
     )
 
 
-def with_average_ranks(df: DataFrame, groups: list[str], columns: list[str], bits: int = 12) -> DataFrame:
+def with_average_ranks(df: DataFrame, groups: list[str], columns: list[str]) -> DataFrame:
     """Add `<c>_rank` for each column: average 1-based rank within the group."""
     out = df
     for c in columns:
-        out = average_rank(out, groups, c, out=f"{c}_rank", bits=bits)
+        out = average_rank(out, groups, c, out=f"{c}_rank")
     return out

@@ -2,9 +2,9 @@
 
 A window `partitionBy(group).orderBy(score)` sends a whole group to one task;
 with a fold of billions of rows that task never finishes. Here rows are first
-placed in buckets by a function that is monotone in the order key, bucket
-totals are accumulated (a few thousand rows per group), and the window then
-runs inside (group, bucket) only. Rows with equal order keys always share a
+placed in buckets that follow the order key, bucket totals are accumulated (a
+few thousand rows per group), and the window then runs inside (group, bucket)
+only. Rows with equal order keys always share a
 bucket, so every result is exact.
 """
 
@@ -16,34 +16,31 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def double_bucket(c, bits: int = 12) -> Column:
-    """Monotone bucket of a finite double: the value truncated toward zero to
-    `bits` + 1 significant bits.
+#: Ranges per group are cut twice, into so many parts each time.
+PARTS = 32
 
-    Buckets never straddle a power of two, so equal values share a bucket and
-    a smaller value never lands in a larger bucket. The exponent from log2 is
-    corrected where rounding puts it off by one. Infinities are their own
-    buckets; NaN must be filtered out first.
+
+def range_number(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """`df` with the number of the range that `value` falls into, out of up to 1024 of about equal size per group.
+
+    The cuts are approximate quantiles of the group's own values, so scores
+    crowded near 1 and ids that begin at a billion are spread as evenly as any
+    others. A range number never falls as the value grows, and equal values
+    share one. NULL comes first.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    a = F.abs(c)
-    e0 = F.greatest(F.floor(F.log2(a)), F.lit(-1000))
-    two = F.lit(2.0)
-    e = (
-        F.when(a < F.pow(two, e0), e0 - 1)
-        .when(a >= F.pow(two, e0 + 1), e0 + 1)
-        .otherwise(e0)
-    )
-    e = F.greatest(e, F.lit(-1000))
-    scale = F.pow(two, F.lit(bits) - e)
-    trunc = F.floor(a * scale).cast("double") / scale
-    inf = F.lit(float("inf"))
-    return (
-        F.when(c == inf, inf)
-        .when(c == -inf, -inf)
-        .when(c == 0, F.lit(0.0))
-        .otherwise(F.signum(c) * trunc)
-    )
+    shares = [i / PARTS**2 for i in range(1, PARTS**2)]
+    keys = groups or ["_all"]
+    df = df if groups else df.withColumn("_all", F.lit(0))
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(value, shares, 10 * PARTS**2).alias("_cuts"))
+    cuts = cuts.withColumn("_firsts", F.filter("_cuts", lambda _, i: (i + 1) % PARTS == 0))
+    with_cuts = _null_safe_join(df, cuts, keys)
+
+    def below(points: Column) -> Column:
+        return F.size(F.filter(points, lambda cut: cut < F.col(value)))
+
+    part = with_cuts.withColumn("_part", F.coalesce(below(F.col("_firsts")), F.lit(0)) * PARTS)
+    rest = F.slice("_cuts", F.col("_part") + 1, F.lit(PARTS - 1))
+    return part.withColumn(BUCKET, F.col("_part") + F.greatest(below(rest), F.lit(0))).drop("_cuts", "_firsts", "_part", "_all")
 
 
 def long_bucket(c, shift: int = 40) -> Column:
@@ -71,16 +68,18 @@ def running_totals(
     groups: list[str],
     order: list[str],
     values: list[str],
-    bucket: Column,
+    bucket: Column | None = None,
     suffix: str = "_before",
 ) -> DataFrame:
     """Add `<v><suffix>`: per group, the sum of v over rows strictly earlier
     in `order`.
 
-    `df` must be unique on groups + order (aggregate ties first). `bucket`
-    must be monotone non-decreasing in `order`.
+    `df` must be unique on groups + order (aggregate ties first). A `bucket`
+    may be given for values known to be spread evenly, such as random draws;
+    it must be monotone non-decreasing in `order`. Otherwise rows are put in
+    ranges chosen from the first column of `order`.
     """
-    b = df.withColumn(BUCKET, bucket)
+    b = range_number(df, groups, order[0]) if bucket is None else df.withColumn(BUCKET, bucket)
     totals = b.groupBy(*groups, BUCKET).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
     wb = _window(groups).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -105,12 +104,11 @@ def average_rank(
     groups: list[str],
     value: str,
     out: str = "rank",
-    bits: int = 12,
 ) -> DataFrame:
     """Add `out`: the 1-based rank of `value` within its group, ties sharing
     their mean rank. `value` must be finite (filter first)."""
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    counts = running_totals(counts, groups, [value], ["_n"], double_bucket(value, bits))
+    counts = running_totals(counts, groups, [value], ["_n"])
     counts = counts.select(
         *groups,
         value,
@@ -119,7 +117,7 @@ def average_rank(
     return _null_safe_join(df, counts, [*groups, value])
 
 
-def row_rank(df: DataFrame, groups: list[str], order: list[str], bucket: Column, out: str = "rank") -> DataFrame:
+def row_rank(df: DataFrame, groups: list[str], order: list[str], bucket: Column | None = None, out: str = "rank") -> DataFrame:
     """Add `out`: the 0-based position of each row within its group by
     `order`, which must be unique within the group."""
     with_one = df.withColumn("_one", F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise import spec
 from foldwise.operators.quality import finite_checks, id_checks, label_checks
-from foldwise.operators.ranking import double_bucket, row_rank
+from foldwise.operators.ranking import row_rank
 from foldwise.plans.inputs import Tables
 from foldwise.sources import csv_lines
 from foldwise.sources.fingerprints import file_digests, table_fingerprint as fingerprint_of
@@ -81,8 +81,8 @@ def bundle_report(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
         "drop_dir"
     ).agg(F.count(F.lit(1)).alias("v"))
     common = t_ids.join(test_ids, ["drop_dir", spec.ID], "left_semi")
-    by_pos = row_rank(common, ["drop_dir"], ["row_pos", spec.ID], double_bucket(F.col("row_pos").cast("double")), "_rp")
-    by_id = row_rank(common.select("drop_dir", spec.ID), ["drop_dir"], [spec.ID], double_bucket(F.col(spec.ID).cast("double")), "_ri")
+    by_pos = row_rank(common, ["drop_dir"], ["row_pos", spec.ID], out="_rp")
+    by_id = row_rank(common.select("drop_dir", spec.ID), ["drop_dir"], [spec.ID], out="_ri")
     order = by_pos.join(by_id, ["drop_dir", spec.ID]).filter(F.col("_rp") != F.col("_ri")).groupBy("drop_dir").agg(
         F.count(F.lit(1)).alias("v")
     )

@@ -15,7 +15,7 @@ from foldwise.functions.columns import cat_missing, fill_categorical, num_missin
 from foldwise.operators import encoders as enc
 from foldwise.operators import splits
 from foldwise.operators.encoders import ROW_FOLD
-from foldwise.operators.ranking import double_bucket, row_rank
+from foldwise.operators.ranking import row_rank
 from foldwise.plans.inputs import BEST_RUN, FOLD_SEED, N_FOLDS, Tables
 
 
@@ -194,7 +194,7 @@ def exact_value_vocab(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> D
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x")) for c in spec.RAW_NUMERIC])).alias("_v"),
     ).select(ROW_FOLD, "_v.column_name", "_v.x").filter(~num_missing("x"))
     num_vals = num.distinct().withColumn("fold", F.explode(enc.train_folds(k))).select("fold", "column_name", "x").distinct()
-    num_codes = row_rank(num_vals, ["fold", "column_name"], ["x"], double_bucket("x"), "_r")
+    num_codes = row_rank(num_vals, ["fold", "column_name"], ["x"], out="_r")
     text = rows.select(
         ROW_FOLD,
         F.explode(

@@ -4,7 +4,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from foldwise.operators.ranking import average_rank, double_bucket, running_totals
+from foldwise.operators.ranking import average_rank, running_totals
 
 values = st.sampled_from([-1e300, -2.5, -1.0, -0.0, 0.0, 1e-310, 0.1, 0.5, 0.5000000000000001, 1.0, 3.0, 4.0, 1e300])
 rows = st.lists(st.tuples(st.integers(0, 3), values, st.integers(0, 5)), min_size=1, max_size=40)
@@ -28,7 +28,7 @@ def test_average_rank_matches_pandas(spark, data):
 def test_running_totals_match_cumulative_sums(spark, data):
     agg = pd.DataFrame(data, columns=["g", "v", "w"]).groupby(["g", "v"], as_index=False)["w"].sum()
     df = spark.createDataFrame(agg, "g int, v double, w long")
-    got = running_totals(df, ["g"], ["v"], ["w"], double_bucket("v")).toPandas()
+    got = running_totals(df, ["g"], ["v"], ["w"]).toPandas()
     agg = agg.sort_values(["g", "v"])
     agg["w_before"] = agg.groupby("g")["w"].cumsum() - agg["w"]
     key = ["g", "v", "w", "w_before"]

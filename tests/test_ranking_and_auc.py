@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.operators.metrics import auc_by_group
-from foldwise.operators.ranking import average_rank, double_bucket
+from foldwise.operators.ranking import BUCKET, average_rank, range_number, row_rank
 
 
 def brute_auc(labels, scores):
@@ -68,11 +68,20 @@ def test_average_rank_ties_share_mean_rank(spark):
     assert ranks == [1.0, 2.5, 2.5, 4.0]
 
 
-def test_double_bucket_is_monotone(spark):
-    values = sorted({0.0, -0.0, 1.0, 0.5, 0.49999999999999994, 0.5000000000000001, 2.0**-1074, -2.0**-1074,
+def test_range_numbers_follow_the_values(spark):
+    values = sorted({0.0, 1.0, 0.5, 0.49999999999999994, 0.5000000000000001, 2.0**-1074, -2.0**-1074,
                      1e308, -1e308, 3.0, 4.0, 3.9999999999999996, 7.0, -7.0, -0.3, 0.3, 123456.789,
                      float("inf"), float("-inf")})
-    df = spark.createDataFrame([(v,) for v in values], "v double").withColumn("b", double_bucket("v"))
-    got = sorted(((r.v, r.b) for r in df.collect()), key=lambda x: x[0])
-    buckets = [b for _, b in got]
-    assert buckets == sorted(buckets)
+    df = spark.createDataFrame([(1, v) for v in values] + [(None, 5.0), (1, None)], "g int, v double")
+    got = {(r.g, r.v): r[BUCKET] for r in range_number(df, ["g"], "v").collect()}
+    numbers = [got[1, v] for v in [None, *values]]
+    assert len(got) == len(values) + 2 and numbers == sorted(numbers)
+
+
+@pytest.mark.parametrize("value", ["1 - pow(10D, -4 - id / 2000)", "1000000000000 + id * id"])
+def test_crowded_values_are_spread_evenly_and_ranked_exactly(spark, value):
+    df = spark.range(20_000).select(F.expr(f"{value}").alias("v"), "id").repartition(7)
+    sizes = [r["count"] for r in range_number(df, [], "v").groupBy(BUCKET).count().collect()]
+    assert len(sizes) > 900 and max(sizes) < 60
+    wrong = row_rank(df, [], ["v", "id"]).filter("rank != id")
+    assert wrong.count() == 0
