@@ -24,6 +24,8 @@ from foldwise.sources.tables import read_table
 
 #: Words of the shortest tile and of a seed.
 TILE_WORDS = 5
+#: Items of so many words are searched for as a whole; shorter ones only as whole texts.
+SHORT_ITEM = 4
 #: Share of an item's words that tiles must cover.
 COVERAGE = 0.8
 
@@ -37,7 +39,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(part.column("text"))
             seeds, first = shingles(words, TILE_WORDS)
             rows = [
-                (words.hashes[a:b].tobytes(), np.unique(seeds[c:d]).view(np.int64))
+                (words.hashes[a:b].tobytes(), seeds[c:d].view(np.int64))
                 for a, b, c, d in zip(words.first, words.first[1:], first, first[1:])
             ]
             yield pa.RecordBatch.from_arrays(
@@ -46,7 +48,7 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _shared_runs(shared):
+def _shared_runs(shared, widths: list[int]):
     """Of each document, the words that lie in possible seeds, in runs set apart by a break, and those seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,20 +56,26 @@ def _shared_runs(shared):
         for batch in batches:
             for part in text_slices(batch):
                 words = split_words(part.column("text"))
-                seeds, first = shingles(words, TILE_WORDS)
-                hits = np.flatnonzero(may_hold(table, seeds))
-                doc = np.searchsorted(first, hits, side="right") - 1
+                docs, begins, ends, seeds = [], [], [], []
+                for width in widths:
+                    runs, first = shingles(words, width)
+                    hits = np.flatnonzero(may_hold(table, runs))
+                    doc = np.searchsorted(first, hits, side="right") - 1
+                    begin = hits - first[doc] + words.first[doc]
+                    docs.append(doc), begins.append(begin), seeds.append(runs[hits])
+                    ends.append(np.minimum(begin + width, words.first[doc + 1]))
+                doc, begin, end, seed = (np.concatenate(x) for x in (docs, begins, ends, seeds))
+                order = np.argsort(begin, kind="stable")
+                doc, begin, end, seed = doc[order], begin[order], end[order], seed[order]
                 found = []
-                for i in np.unique(doc):
-                    own = hits[doc == i]
-                    begin = own - first[i] + words.first[i]
-                    end = np.minimum(begin + TILE_WORDS, words.first[i + 1])
-                    gap = np.flatnonzero(begin[1:] > end[:-1]) + 1
-                    runs = {
-                        words.hashes[low:high].tobytes(): None
-                        for low, high in zip(begin[np.concatenate(([0], gap))], end[np.concatenate((gap - 1, [-1]))])
-                    }
-                    found.append((i, np.uint64(_BREAK).tobytes().join(runs), np.unique(seeds[own]).view(np.int64)))
+                for own in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(doc)) + 1) if len(doc) else ():
+                    reach = np.maximum.accumulate(end[own])
+                    gap = np.flatnonzero(begin[own][1:] > reach[:-1]) + 1
+                    runs = [
+                        words.hashes[low:high].tobytes()
+                        for low, high in zip(begin[own][np.concatenate(([0], gap))], reach[np.concatenate((gap - 1, [-1]))])
+                    ]
+                    found.append((doc[own[0]], np.uint64(_BREAK).tobytes().join(runs), np.unique(seed[own]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array([i for i, _, _ in found], pa.int64())),
@@ -149,26 +157,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
 
     `docs` needs doc_id and text, `benchmark` item_id and text. Returns doc_id,
     item_id, coverage (share of the item's words that lie in tiles) and
-    n_tiles, for pairs with at least `coverage`. An item with fewer than five
-    words matches only a text that consists of the same words. Null and blank
-    texts match nothing; repeated rows give one result.
+    n_tiles, for pairs with at least `coverage`. An item of four words must
+    stand in one piece; one with fewer words matches only a text that consists
+    of the same words. Null and blank texts match nothing; repeated rows give
+    one result.
     """
     items = saved(map_arrow(benchmark.select("item_id", "text"), _item_rows, "item_id long, item_words binary, seeds array<long>"))
-    item_seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
+    item_seeds = saved(items.select("item_id", F.explode("seeds").alias("seed")).groupBy("item_id", "seed").agg(F.count("*").alias("places")))
+    sizes = items.select("item_id", (F.length("item_words") / 8).alias("n_words")).distinct()
+    short = [SHORT_ITEM] if sizes.where(F.col("n_words") == SHORT_ITEM).limit(1).count() else []
     shared = docs.sparkSession.sparkContext.broadcast(bloom_filter(item_seeds.select("seed")))
     found = saved(
         map_arrow(
-            docs.select(F.col("doc_id").cast("long"), "text"), _shared_runs(shared), "doc_id long, doc_words binary, seeds array<long>"
+            docs.select(F.col("doc_id").cast("long"), "text"), _shared_runs(shared, [*short, TILE_WORDS]), "doc_id long, doc_words binary, seeds array<long>"
         )
     )
-    sizes = items.select("item_id", (F.length("item_words") / 8).alias("n_words"))
+    # Every covered word of an item lies in a place whose seed the document has.
     pairs = (
         found.select("doc_id", F.explode("seeds").alias("seed"))
+        .distinct()
         .join(item_seeds, "seed")
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("seed").alias("n_seeds"))
-        .join(sizes.distinct(), "item_id")
-        .where(F.col("n_seeds") * TILE_WORDS >= F.col("n_words") * coverage)
+        .agg(F.sum("places").alias("places"))
+        .join(sizes, "item_id")
+        .where(F.col("places") * TILE_WORDS >= F.col("n_words") * coverage)
         .select("doc_id", "item_id")
     )
     rows = pairs.join(found.drop("seeds"), "doc_id").join(items.drop("seeds"), "item_id")
