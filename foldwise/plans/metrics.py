@@ -203,7 +203,7 @@ def _oof_with_presence(t: Tables) -> DataFrame:
     return _oof_labelled(t).join(presence, "id", "inner")
 
 
-def _slice_tags() -> F.Column:
+def slice_tags() -> F.Column:
     obs = F.col("observed")
     top3_missing = F.substring(F.col("pattern"), 1, 3) != F.lit("111")
     return F.array_compact(
@@ -222,7 +222,7 @@ def slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_auc_of(t: Tables) -> DataFrame:
-    rows = _oof_with_presence(t).withColumn("slice", F.explode(_slice_tags()))
+    rows = _oof_with_presence(t).withColumn("slice", F.explode(slice_tags()))
     per = auc_by_group(rows, ["run_id", "slice"], "y", "prediction")
     grid = _valid_runs(t).withColumn("slice", F.explode(F.array(*[F.lit(s) for s in SLICES])))
     return grid.join(per, ["run_id", "slice"], "left").select(
@@ -233,7 +233,7 @@ def slice_auc_of(t: Tables) -> DataFrame:
     )
 
 
-def _test_pattern_weights(t: Tables) -> DataFrame:
+def test_pattern_weights(t: Tables) -> DataFrame:
     test = t.phone_test.select(core_pattern().alias("pattern"))
     counts = test.groupBy("pattern").agg(F.count(F.lit(1)).alias("_rows"))
     total = test.agg(F.count(F.lit(1)).alias("_total"))
@@ -255,7 +255,7 @@ def pattern_weighted_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pattern_weighted_auc_of(t: Tables) -> DataFrame:
-    pw = _pattern_weighted(_oof_with_presence(t), _test_pattern_weights(t), ["run_id"])
+    pw = _pattern_weighted(_oof_with_presence(t), test_pattern_weights(t), ["run_id"])
     return _valid_runs(t).join(pw, "run_id", "left").select(
         "run_id",
         "pattern_weighted_auc",
@@ -269,13 +269,13 @@ def blend_slice_metrics(t: Tables, blended: DataFrame) -> tuple[DataFrame, DataF
     oof = blended.filter(F.col("split") == "oof").select(
         F.lit("blend").alias("run_id"), "id", F.col(spec.LABEL).alias("y"), "prediction"
     ).join(presence, "id")
-    rows = oof.withColumn("slice", F.explode(_slice_tags()))
+    rows = oof.withColumn("slice", F.explode(slice_tags()))
     per = auc_by_group(rows, ["run_id", "slice"], "y", "prediction")
     grid = oof.select("run_id").distinct().withColumn("slice", F.explode(F.array(*[F.lit(s) for s in SLICES])))
     slices = grid.join(per, ["run_id", "slice"], "left").select(
         "slice", F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("long").alias("n"), "auc"
     )
-    weighted = _pattern_weighted(oof, _test_pattern_weights(t), ["run_id"]).drop("run_id")
+    weighted = _pattern_weighted(oof, test_pattern_weights(t), ["run_id"]).drop("run_id")
     return slices, weighted
 
 
@@ -419,7 +419,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     by_pattern = per.filter(F.col("_tag").startswith("pattern:")).select(
         "run_id", F.substring(F.col("_tag"), 9, 5).alias("pattern"), "auc"
     )
-    used = by_pattern.join(_test_pattern_weights(t), "pattern").filter(F.col("auc").isNotNull() & (F.col("weight") > 0))
+    used = by_pattern.join(test_pattern_weights(t), "pattern").filter(F.col("auc").isNotNull() & (F.col("weight") > 0))
     pw = used.groupBy("run_id").agg((F.sum(F.col("weight") * F.col("auc")) / F.sum("weight")).alias("pattern_weighted_auc"))
     fold, seed = _fold_and_seed_auc(t)
     seed_stats = seed.groupBy("run_id").agg(
@@ -533,7 +533,7 @@ SELECT run_id, CASE WHEN split = 'valid' THEN 'oof' ELSE 'test' END AS split, id
 FROM latest GROUP BY run_id, split, id
 """
 
-_LATEST_AND_LABELS_SQL = """
+LATEST_AND_LABELS_SQL = """
 WITH latest AS (
   SELECT run_id, seed, fold, split, id, prediction FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, seed, fold, split, id
@@ -562,7 +562,7 @@ oof AS (
 """
 
 # The same result in SQL (DuckDB dialect), used by the tests: OOF AUC and rows per core5 slice.
-SLICE_AUC_SQL = _LATEST_AND_LABELS_SQL + """,
+SLICE_AUC_SQL = LATEST_AND_LABELS_SQL + """,
 tagged AS (
   SELECT run_id, y, s, 'overall' AS slice FROM oof
   UNION ALL SELECT run_id, y, s, CASE WHEN observed = 5 THEN 'core_complete' ELSE 'core_incomplete' END FROM oof
@@ -589,7 +589,7 @@ FROM grid g LEFT JOIN stats USING (run_id, slice)
 """
 
 # The same result in SQL (DuckDB dialect), used by the tests: mean cross-entropy of OOF scores.
-LOG_LOSS_SQL = _LATEST_AND_LABELS_SQL + """
+LOG_LOSS_SQL = LATEST_AND_LABELS_SQL + """
 SELECT run_id, CAST(count(*) AS BIGINT) AS n,
        CASE WHEN count(*) FILTER (WHERE isnan(s)) = 0 THEN avg(
          CASE WHEN s = 0 THEN CASE WHEN y = 0 THEN 0.0 ELSE 'inf'::DOUBLE END
@@ -600,7 +600,7 @@ FROM oof GROUP BY run_id
 """
 
 # The same result in SQL (DuckDB dialect), used by the tests: per-run OOF summary.
-OOF_SUMMARY_SQL = _LATEST_AND_LABELS_SQL + """,
+OOF_SUMMARY_SQL = LATEST_AND_LABELS_SQL + """,
 ranked AS (
   SELECT *, (rank() OVER (PARTITION BY run_id ORDER BY s) + rank() OVER (PARTITION BY run_id ORDER BY s)
              + count(*) OVER (PARTITION BY run_id, s) - 1) / 2.0 AS r FROM oof

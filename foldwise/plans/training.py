@@ -206,7 +206,7 @@ def write_run_metrics(t: Tables, fold_preds: DataFrame, out_dir: str, run_id: st
         F.lit(run_id).alias("run_id"), F.col("seed").cast("int"), F.col("fold").cast("int"), "split", spec.ID,
         "prediction", F.current_timestamp().alias("written_at"),
     )
-    scored = Tables(t.spark, t.data_dir, fold_predictions=materialize(saved))
+    scored = Tables(t.spark, t.data_dir, **t.overrides | {"fold_predictions": materialize(saved)})
     for name, job in [
         ("oof_summary", metrics.oof_summary_of),
         ("cv_stability", metrics.cv_stability_of),
