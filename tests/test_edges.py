@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from foldwise.operators import encoders, learners, masking
+from foldwise.operators import encoders, learners, masking, predictions
 from foldwise.operators.predictions import latest_predictions
 from foldwise.plans.modeling import best_first
 from foldwise.sources import csv_lines
@@ -69,3 +69,12 @@ def test_probability_ranges_leave_no_gap(spark):
 
 def test_best_candidates_keep_input_order_on_ties():
     assert best_first([0.5, None, 0.9, 0.5, 0.9]) == [2, 4, 0, 3, 1]
+
+
+def test_more_predictions_are_dealt_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(predictions, "ROWS_PER_TASK", 100)
+    fp = spark.range(5000).selectExpr(
+        "'r' AS run_id", "42 AS seed", "0 AS fold", "'test' AS split", "id", "0.5D AS prediction", "timestamp'2026-01-01' AS written_at"
+    )
+    assert latest_predictions(fp).rdd.getNumPartitions() == 50
+    assert latest_predictions(fp).count() == 5000
