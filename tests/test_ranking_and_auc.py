@@ -85,3 +85,9 @@ def test_crowded_values_are_spread_evenly_and_ranked_exactly(spark, value):
     assert len(sizes) > 900 and max(sizes) < 60
     wrong = row_rank(df, [], ["v", "id"]).filter("rank != id")
     assert wrong.count() == 0
+
+
+def test_auc_reads_its_input_once(spark, capsys):
+    df = spark.createDataFrame([("g", 1, 0.7), ("g", 0, 0.2)], "g string, y int, score double")
+    auc_by_group(df, ["g"], "y", "score").explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
