@@ -3,10 +3,9 @@
 Each job reads a landing folder with `readStream`, and every micro-batch is
 merged into a Parquet store inside `foreachBatch`:
 
-* the batch is combined with the store partitions it touches,
-* the merged partitions are computed once into the checkpoint folder, and
-* written back with dynamic partition overwrite, so untouched partitions are
-  never rewritten.
+* the batch is combined with the store partitions it touches, and
+* the merged partitions are written back with dynamic partition overwrite, so
+  untouched partitions are never rewritten.
 
 The merge keeps, per key, the greatest (written_at, prediction) or the first
 landed line, which is associative, commutative and idempotent: replaying a
@@ -25,11 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.operators.metrics import auc_by_group
-from foldwise.operators.predictions import latest_predictions
+from foldwise.operators.predictions import ROWS_PER_TASK, latest_predictions
 from foldwise.session import materialize
 from foldwise.sources import csv_lines
 
 PREDICTION_SCHEMA = "run_id string, seed int, fold int, split string, id bigint, prediction double, written_at timestamp"
+PREDICTION_COLUMNS = [c.split()[0] for c in PREDICTION_SCHEMA.split(", ")]
 LINE_SCHEMA = "path string, line_no bigint, line string, landed_at timestamp"
 PARTITIONS = ["run_id", "seed", "fold"]
 
@@ -49,20 +49,27 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
 
 
 def _touched(store: DataFrame, batch: DataFrame, partitions: list[str]) -> DataFrame:
+    """Rows of the store partitions that a batch has rows for; only these partitions are read."""
     keys = batch.select(*partitions).distinct()
-    return store.join(keys, partitions, "left_semi")
+    return store.join(F.broadcast(keys), partitions, "left_semi")
 
 
 def merge_predictions(batch: DataFrame, store_path: str) -> DataFrame:
-    """Merge one batch of prediction rows into the store; returns the merged touched partitions."""
-    spark = batch.sparkSession
-    rows = batch.select(*[c.split()[0] for c in PREDICTION_SCHEMA.split(", ")])
-    if _exists(spark, store_path):
-        current = spark.read.schema(PREDICTION_SCHEMA).parquet(store_path)
-        rows = rows.unionByName(_touched(current, rows, PARTITIONS).select(*rows.columns))
-    merged = materialize(latest_predictions(rows))
-    _overwrite_partitions(merged, store_path, PARTITIONS)
-    return merged
+    """Merge one batch of prediction rows into the store; returns the merged touched partitions.
+
+    The new partitions replace the old ones only once all are written, so the
+    store can be read and written in the same job.
+    """
+    batch = batch.select(*PREDICTION_COLUMNS)
+    store = batch.sparkSession.read.schema(PREDICTION_SCHEMA)
+    rows = batch
+    if _exists(batch.sparkSession, store_path):
+        rows = rows.unionByName(_touched(store.parquet(store_path), batch, PARTITIONS).select(*PREDICTION_COLUMNS))
+    # Each task gets whole files of the store: one per partition, or several for a large partition.
+    largest = rows.groupBy(*PARTITIONS).count().agg(F.max("count")).first()[0] or 0
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64("id"), F.lit(-(-largest // ROWS_PER_TASK) or 1)))
+    _overwrite_partitions(latest_predictions(rows, (*PARTITIONS, "_file")).drop("_file"), store_path, PARTITIONS)
+    return _touched(store.parquet(store_path), batch, PARTITIONS).select(*PREDICTION_COLUMNS)
 
 
 def start_prediction_ingest(
@@ -91,7 +98,7 @@ def start_prediction_ingest(
 
 
 def read_prediction_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(store_path).select(*[c.split()[0] for c in PREDICTION_SCHEMA.split(", ")])
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(store_path).select(*PREDICTION_COLUMNS)
 
 
 def fold_auc_updater(labels: DataFrame, auc_path: str):
