@@ -47,7 +47,7 @@ def slice_auc_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = t.predictions().filter(F.col("split") == "valid")
     scores = valid.groupBy("run_id", "seed", spec.ID).agg(F.avg("prediction").alias("prediction"))
     rows = scores.join(_labelled_presence(t), spec.ID).withColumn("slice", F.explode(slice_tags()))
-    per = auc_by_group(rows, ["run_id", "seed", "slice"], "y", "prediction")
+    per = auc_by_group(rows, ["run_id", "seed", "slice"], "y", "prediction", t.prediction_rows())
     seeds = t.fold_predictions.filter(F.col("split") == "valid").select("run_id", "seed").distinct()
     grid = seeds.withColumn("slice", F.explode(F.array(*[F.lit(s) for s in SLICES])))
     return grid.join(per, ["run_id", "seed", "slice"], "left").select(
@@ -71,7 +71,7 @@ def cross_slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     negative = F.when(F.col("y") == 1, F.col("_other")).otherwise(F.col("_own"))
     keys = ["run_id", "positive_group", "negative_group"]
     tagged = rows.select("run_id", positive.alias("positive_group"), negative.alias("negative_group"), "y", "prediction")
-    per = auc_by_group(tagged, keys, "y", "prediction")
+    per = auc_by_group(tagged, keys, "y", "prediction", t.prediction_rows())
     grid = t.fold_predictions.filter(F.col("split") == "valid").select("run_id").distinct()
     for side in keys[1:]:
         grid = grid.withColumn(side, F.explode(F.array(*[F.lit(g) for g in PRESENCE_GROUPS])))
@@ -79,10 +79,10 @@ def cross_slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.join(per, keys, "left").select(*keys, *counts, "auc")
 
 
-def _slice_and_pattern_auc(rows: DataFrame, run: str) -> DataFrame:
+def _slice_and_pattern_auc(t: Tables, rows: DataFrame, run: str) -> DataFrame:
     """AUC of every `run` per missingness slice and, tagged with PATTERN_TAG, per presence pattern."""
     tags = F.concat(slice_tags(), F.array(F.concat(F.lit(PATTERN_TAG), F.col("pattern"))))
-    return materialize(auc_by_group(rows.withColumn("slice", F.explode(tags)), [run, "slice"], "y", "prediction"))
+    return materialize(auc_by_group(rows.withColumn("slice", F.explode(tags)), [run, "slice"], "y", "prediction", t.prediction_rows()))
 
 
 def _weighted_by_pattern(t: Tables, per: DataFrame, run: str) -> DataFrame:
@@ -107,7 +107,7 @@ def blend_slice_report(
     scores = {"blend": blend, "first": F.col("first"), "second": F.col("second")}
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("scorer"), s.alias("prediction")) for name, s in scores.items()]))
     rows = pairs.select("y", "observed", "pattern", each.alias("_s")).select("y", "observed", "pattern", "_s.*")
-    per = _slice_and_pattern_auc(rows, "scorer")
+    per = _slice_and_pattern_auc(t, rows, "scorer")
     counted = per.select("scorer", "slice", (F.col("n_pos") + F.col("n_neg")).alias("n"), "auc")
     total = counted.filter((F.col("slice") == "overall") & (F.col("scorer") == "blend")).select("n")
     weighted = _weighted_by_pattern(t, per, "scorer").select(
@@ -164,7 +164,7 @@ def experiment_promotion(spark: SparkSession, data_dir: str, baseline: str = BAS
 
     labelled = _labelled_presence(t)
     scores = materialize(t.scores("valid"))
-    per = _slice_and_pattern_auc(scores.join(labelled, spec.ID), "run_id")
+    per = _slice_and_pattern_auc(t, scores.join(labelled, spec.ID), "run_id")
     measures = per.groupBy("run_id").agg(
         *[
             F.max(F.when(F.col("slice") == s, F.col("auc"))).alias(name)
@@ -175,7 +175,7 @@ def experiment_promotion(spark: SparkSession, data_dir: str, baseline: str = BAS
     base = measures.filter(F.col("run_id") == baseline).select(*[F.col(c).alias(f"_{c}") for c in gained])
 
     by_fold = t.predictions().join(labelled.select(spec.ID, "y"), spec.ID)
-    by_fold = materialize(auc_by_group(by_fold, ["run_id", "seed", "fold"], "y", "prediction").select("run_id", "seed", "fold", "auc"))
+    by_fold = materialize(auc_by_group(by_fold, ["run_id", "seed", "fold"], "y", "prediction", t.prediction_rows()).select("run_id", "seed", "fold", "auc"))
     base_folds = by_fold.filter(F.col("run_id") == baseline).select("seed", "fold", F.col("auc").alias("_auc"))
     improved = by_fold.join(base_folds, ["seed", "fold"]).groupBy("run_id").agg(F.count_if(F.col("auc") > F.col("_auc")).alias("folds_improved"))
 

@@ -1,5 +1,6 @@
 """Exact AUC and ranks against brute force, with heavy ties and repartitioning."""
 
+import re
 import math
 import random
 
@@ -91,3 +92,11 @@ def test_auc_reads_its_input_once(spark, capsys):
     df = spark.createDataFrame([("g", 1, 0.7), ("g", 0, 0.2)], "g string, y int, score double")
     auc_by_group(df, ["g"], "y", "score").explain()
     assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+
+
+def test_ranges_of_scores_grow_in_number_with_the_rows(spark, capsys):
+    df = spark.range(500).select((F.col("id") % 3).alias("g"), (F.col("id") % 2).alias("y"), (F.col("id") * 37 % 101 / 100).alias("score"))
+    many = auc_by_group(df, ["g"], "y", "score", rows=20_000_000)
+    many.explain()
+    assert re.search(r"rangepartitioning\(.*, 40\)", capsys.readouterr().out)
+    assert sorted(many.collect()) == sorted(auc_by_group(df, ["g"], "y", "score").collect())
