@@ -99,3 +99,16 @@ def test_embeddings_match_brute_force(frame):
     expected = smallest_reachable([r[0] for r in rows], linked)
     wrong = [r.vec_id for r in found if r.component_id != expected[r.vec_id] or r.n_links != sum(r.vec_id in x for x in linked)]
     assert len(found) == len(rows) and len(wrong) <= 0.02 * len(rows)
+
+
+def test_embeddings_of_a_large_label_are_dealt_into_shards_and_keep_their_links(frame):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(1500, 32))
+    vectors = np.repeat(centres, 3, axis=0) + rng.normal(size=(4500, 32)) * 0.15
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    expected = linked.sum(axis=1) - 1
+    rows = frame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: r.n_links for r in embedding_groups(rows, shard_rows=300).collect()}
+    assert all(found[i] <= n for i, n in enumerate(expected))
+    assert sum(found.values()) >= 0.99 * expected.sum() > 0
