@@ -63,6 +63,19 @@ def test_auc_is_invariant_under_monotone_transform(spark):
     assert a1 == pytest.approx(a2, abs=1e-12)
 
 
+def test_auc_of_a_large_table_collects_scores_in_more_tasks(spark, capsys):
+    rng = random.Random(8)
+    rows = [(i % 3, rng.randrange(2), rng.choice([-0.0, 0.0, 0.5, rng.random()])) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, y int, score double")
+    out = auc_by_group(df, ["g"], "y", "score", rows=30_000_000)
+    for r in out.collect():
+        own = [(y, s) for g, y, s in rows if g == r.g]
+        assert r.auc == pytest.approx(brute_auc(*zip(*own)), abs=1e-12)
+    out.explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line][-1]
+    assert ", 60)" in first
+
+
 def test_average_rank_ties_share_mean_rank(spark):
     df = spark.createDataFrame([(1, 0.1), (1, 0.4), (1, 0.4), (1, 0.8)], "g int, v double")
     ranks = sorted(r["rank"] for r in average_rank(df, ["g"], "v").collect())
