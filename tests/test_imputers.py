@@ -116,3 +116,17 @@ def test_useless_imputers_are_refused(spark):
     )
     with pytest.raises(imputed_training.ImputerRefusedError):
         imputed_training.check_imputers(cells, 3)
+
+
+def test_the_gate_computes_the_cells_once(spark):
+    schema = "fold int, field string, y_true double, y_pred double, median_baseline double"
+    rows = [(i % 3, c, float(i % 7), float(i % 7), 3.0) for i in range(300) for c in spec.CORE5]
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            built.add(len(frame))
+            yield frame
+
+    imputed_training.check_imputers(spark.createDataFrame(rows, schema).mapInPandas(counted, schema), 3)
+    assert built.value == len(rows)
