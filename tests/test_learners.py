@@ -44,3 +44,20 @@ def test_validation_labels_do_not_change_fold_scores(spark, small_dir):
     a = sorted((r.id, r.prediction) for r in training._validation_scores(model_a, folds_a, 0, numeric, cats).collect())
     b = sorted((r.id, r.prediction) for r in training._validation_scores(model_b, folds_a, 0, numeric, cats).collect())
     assert [x[1] for x in a] == pytest.approx([x[1] for x in b], abs=1e-12)
+
+
+class _Fitted(Exception):
+    """Ends a training run once its first model would be fitted."""
+
+
+def test_a_model_is_fitted_on_saved_rows(spark, tiny_dir, monkeypatch, capsys):
+    class Pipeline:
+        def fit(self, rows):
+            rows.explain()
+            raise _Fitted
+
+    monkeypatch.setattr(training.lrn, "tree_pipeline", lambda *_: Pipeline())
+    with pytest.raises(_Fitted):
+        training.oof_training(Tables(spark, tiny_dir), k=2, fold_workers=1)
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and "Join" not in plan
